@@ -102,15 +102,18 @@ def fold_marks(c) -> Column:
     return F.coalesce(fold_marks_udf(F.when(c.rlike(_NEEDS_UDF), c)), F.translate(c, _FOLD_FROM, _FOLD_TO))
 
 
-def match_key(c) -> Column:
-    """K1: null -> ''; lower; strip; fold; '&' -> ' and '; punctuation -> space; collapse; strip."""
-    c = F.coalesce(_col(c), F.lit(""))
-    c = fold_marks(strip_ws(F.lower(c)))
-    c = F.replace(c, F.lit("&"), F.lit(" and "))
+def match_key_tail(folded) -> Column:
+    """The part of K1 after folding: '&' -> ' and '; punctuation -> space; collapse; strip."""
+    c = F.replace(_col(folded), F.lit("&"), F.lit(" and "))
     c = F.regexp_replace(unify_ws(c), "[^\\p{L}\\p{N}_\\s]+", " ")
     return F.trim(collapse_ws(c))
 
 
+def match_key(c) -> Column:
+    """K1: null -> ''; lower; strip; fold; '&' -> ' and '; punctuation -> space; collapse; strip."""
+    return match_key_tail(fold_name(F.coalesce(_col(c), F.lit(""))))
+
+
 def light_key(c) -> Column:
     """K2: null -> ''; lower; strip; collapse inner white space. Keeps accents and punctuation."""
     c = F.coalesce(_col(c), F.lit(""))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.artists import artist_list, main_artist
 from cadenza.functions.text import light_key, match_key, word_count
 from cadenza.operators import enrichment, linking
+from cadenza.operators.common import with_totals
 from cadenza.operators.skew import salted_join
 
 PAIR = ["album_key", "artist_key"]
@@ -159,9 +160,7 @@ def measure_documents(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     for c in minmax_cols:
         aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
     aggs += [F.avg("loudness").alias("loud_mean"), F.stddev_pop("loudness").alias("loud_sd")]
-    # One row of corpus statistics: a proven size bound for the broadcast.
-    stats = F.broadcast(raw.agg(*aggs))
-    joined = raw.crossJoin(stats)
+    joined = with_totals(raw, raw.agg(*aggs))
     loud = F.when(F.col("loudness").isNull(), F.lit(None).cast("double")).when(
         (F.col("loud_sd") == 0) | F.col("loud_sd").isNull(), F.lit(0.0)
     ).otherwise((F.col("loudness") - F.col("loud_mean")) / F.col("loud_sd"))

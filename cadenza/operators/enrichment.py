@@ -224,21 +224,25 @@ COMBINED_COLUMNS = [
 ]
 
 
-def combine_songs(dates: DataFrame, reviewed: DataFrame, how: str = "inner") -> DataFrame:
+def combine_songs(dates: DataFrame, reviewed: DataFrame, how: str = "inner", keep=()) -> DataFrame:
     """Replace each reviewed song's year by its looked-up release date.
 
     Joins on lower-cased, stripped track name and main artist; nulls never
     match. ``how="right"`` keeps every reviewed song, with its own name and a
-    null date where no date row matches.
+    null date where no date row matches. ``keep`` names extra columns of
+    ``reviewed`` to pass through.
     """
     d = dates.select(
         F.col("name").alias("_d_name"), "release_date",
-        lower_trim("name").alias("_k_name"), lower_trim("main_artist").alias("_k_artist"),
+        lower_trim("name").alias("_dk_name"), lower_trim("main_artist").alias("_dk_artist"),
     )
-    s = reviewed.drop("year").withColumn("_k_name", lower_trim("name")).withColumn(
-        "_k_artist", lower_trim(first_artist_or_raw("artists"))
+    s = (
+        reviewed.drop("year")
+        .withColumn("_sk_name", lower_trim("name"))
+        .withColumn("_sk_artist", lower_trim(first_artist_or_raw("artists")))
+        .withColumnRenamed("name", "_s_name")
     )
-    cond = (d["_k_name"] == s["_k_name"]) & (d["_k_artist"] == s["_k_artist"])
+    cond = (F.col("_dk_name") == F.col("_sk_name")) & (F.col("_dk_artist") == F.col("_sk_artist"))
     joined = d.join(s, cond, how)
-    name = F.col("_d_name") if how == "inner" else F.coalesce(F.col("_d_name"), s["name"])
-    return joined.select(name.alias("name"), *COMBINED_COLUMNS[1:])
+    name = F.col("_d_name") if how == "inner" else F.coalesce(F.col("_d_name"), F.col("_s_name"))
+    return joined.select(name.alias("name"), *COMBINED_COLUMNS[1:], *keep)

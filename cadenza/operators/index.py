@@ -23,6 +23,7 @@ from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
 from cadenza.functions.artists import artist_list
 from cadenza.functions.udfs import porter_stem_udf
 from cadenza.operators import documents, linking
+from cadenza.operators.common import with_totals
 from cadenza.operators.persist import materialize
 from cadenza.operators.skew import salted_join
 
@@ -111,9 +112,7 @@ def document_lengths(songs: DataFrame, postings: DataFrame) -> DataFrame:
     ids = linking.distinct_songs(songs.select("id")).select(F.col("id").alias("music_id"))
     dl = postings.groupBy("music_id").agg(F.sum("tf").alias("dl"))
     lengths = ids.join(dl, "music_id", "left").select("music_id", F.coalesce("dl", F.lit(0)).cast("long").alias("dl"))
-    # One row of corpus totals: a proven size bound for the broadcast.
-    totals = F.broadcast(lengths.agg(F.avg("dl").alias("avgdl"), F.count(F.lit(1)).alias("n_docs")))
-    return lengths.crossJoin(totals)
+    return with_totals(lengths, lengths.agg(F.avg("dl").alias("avgdl"), F.count(F.lit(1)).alias("n_docs")))
 
 
 def corpus_term_stats(postings: DataFrame, n_docs: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def corpus_term_stats(postings: DataFrame, n_docs: DataFrame) -> DataFrame:
     per_term = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf"))
     n = F.col("n_docs").cast("double")
     df = F.col("df").cast("double")
-    return per_term.crossJoin(F.broadcast(n_docs.select("n_docs"))).select(
+    return with_totals(per_term, n_docs.select("n_docs")).select(
         "term", "df", "cf",
         F.log1p((n - df + 0.5) / (df + 0.5)).alias("idf_bm25"),
         (F.log((n + 1) / (df + 1)) + 1).alias("idf_tfidf"),

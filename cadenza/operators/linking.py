@@ -65,6 +65,16 @@ def _exploded_with_keys(songs: DataFrame) -> DataFrame:
     )
 
 
+def reviewed_song_rows(songs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Song rows exploded per credited artist, kept where (album, artist) is a review pair.
+
+    ``_pos`` is the artist's 0-based list position and ``_artist`` the raw element;
+    ``artists`` still holds the original text. Repeated song rows are not yet removed.
+    """
+    pairs = distinct_review_pairs(reviews).select("album_key", "artist_key")
+    return _exploded_with_keys(songs).join(pairs, ["album_key", "artist_key"], "left_semi")
+
+
 def reviewed_songs(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Songs whose album and one of whose artists have a review.
 
@@ -72,10 +82,9 @@ def reviewed_songs(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     list element that matched. A song matched through two artists gives two
     rows; repeated song rows and repeated reviews add none.
     """
-    pairs = distinct_review_pairs(reviews).select("album_key", "artist_key")
-    matched = _exploded_with_keys(songs).join(pairs, ["album_key", "artist_key"], "left_semi")
     return (
-        matched.withColumn("artists", F.col("_artist"))
+        reviewed_song_rows(songs, reviews)
+        .withColumn("artists", F.col("_artist"))
         .dropDuplicates(["id", "artists"])
         .select(*SONG_COLUMNS)
     )
@@ -83,9 +92,7 @@ def reviewed_songs(songs: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def reviewed_songs_one_per_song(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each linked song once, with its original artist text."""
-    pairs = distinct_review_pairs(reviews).select("album_key", "artist_key")
-    matched = _exploded_with_keys(songs).join(pairs, ["album_key", "artist_key"], "left_semi")
-    return matched.dropDuplicates(["id"]).select(*SONG_COLUMNS)
+    return reviewed_song_rows(songs, reviews).dropDuplicates(["id"]).select(*SONG_COLUMNS)
 
 
 def drop_incomplete_songs(songs: DataFrame, subset=("name", "artists", "album_name")) -> DataFrame:
