@@ -85,3 +85,52 @@ def filtered_search(spark: SparkSession, base: str, spec: dict | None = None, k:
 def rag_context(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     results = bm25_search(spark, base, k)
     return search.pack_context(results, text_documents(spark, base), measure_documents(spark, base))
+
+
+def _lyrics(spark: SparkSession, base: str) -> DataFrame:
+    from cadenza.operators.linking import distinct_songs
+
+    return distinct_songs(Catalogue(spark, base).songs.select("id", "lyrics")).select(
+        F.col("id").alias("music_id"), "lyrics"
+    )
+
+
+def clean_text(spark: SparkSession, base: str) -> DataFrame:
+    from cadenza.functions.text import clean_text as clean
+
+    return _lyrics(spark, base).select("music_id", clean("lyrics").alias("clean"))
+
+
+def tokenize_lyrics(spark: SparkSession, base: str) -> DataFrame:
+    tokens = _lyrics(spark, base).select("music_id", DEFAULT_ANALYZER.tokens("lyrics").alias("tokens"))
+    return tokens.withColumn("n_tokens", F.size("tokens").cast("int"))
+
+
+def expand_contractions(spark: SparkSession, base: str) -> DataFrame:
+    a = DEFAULT_ANALYZER
+    return _lyrics(spark, base).select("music_id", a.expand(a.tokens("lyrics")).alias("tokens"))
+
+
+def remove_stop_words(spark: SparkSession, base: str) -> DataFrame:
+    return _lyrics(spark, base).select("music_id", DEFAULT_ANALYZER.unstemmed("lyrics").alias("tokens"))
+
+
+def stem_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct lyric term with its Porter stem, document count and occurrences.
+
+    Stemming runs once per distinct term, after a map-side combined count.
+    """
+    from cadenza.functions.udfs import porter_stem_udf
+
+    terms = remove_stop_words(spark, base).select("music_id", F.explode("tokens").alias("term"))
+    per_doc = terms.groupBy("term", "music_id").agg(F.count(F.lit(1)).alias("n"))
+    vocab = per_doc.groupBy("term").agg(
+        F.count(F.lit(1)).alias("doc_count"), F.sum("n").cast("long").alias("occurrences")
+    )
+    return vocab.select("term", porter_stem_udf("term").alias("stem"), "doc_count", "occurrences")
+
+
+def word_count(spark: SparkSession, base: str) -> DataFrame:
+    from cadenza.functions.text import word_count as count_words
+
+    return _lyrics(spark, base).select("music_id", count_words("lyrics").alias("word_count"))
