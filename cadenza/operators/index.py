@@ -47,12 +47,11 @@ def _weighted_terms(keyed: DataFrame, key_cols: list[str], fields: list[tuple[st
     Each field's token array is referenced exactly once, so the cleaning chain
     is evaluated once per field; stemming runs on the exploded token column.
     """
-    weighted = F.flatten(
-        F.array(*[
-            F.transform(analyzer.unstemmed(col), lambda t, w=w: F.struct(t.alias("token"), F.lit(w).alias("w")))
-            for col, w in fields
-        ])
-    )
+    def tag(weight):
+        # A one-argument lambda: transform() passes the position to a second argument.
+        return lambda t: F.struct(t.alias("token"), F.lit(weight).alias("w"))
+
+    weighted = F.flatten(F.array(*[F.transform(analyzer.unstemmed(col), tag(w)) for col, w in fields]))
     exploded = keyed.select(*key_cols, F.explode(weighted).alias("p")).select(*key_cols, "p.token", "p.w")
     term = porter_stem_udf("token") if analyzer.stem else F.col("token")
     return exploded.select(*key_cols, term.alias("term"), "w")
