@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.lexicon import CONTRACTIONS, english_stop_words
 from cadenza.functions.text import clean_text, split_tokens
-from cadenza.functions.udfs import porter_stem_array_udf
+from cadenza.functions.udfs import porter_stem_array_udf, porter_stem_udf
 
 
 def _col(c) -> Column:
@@ -67,5 +67,33 @@ class Analyzer:
         t = self.unstemmed(c)
         return porter_stem_array_udf(t) if self.stem else t
 
+    def term_rows(self, df: DataFrame, key_cols: list[str], fields: list[tuple[str, int]]) -> DataFrame:
+        """(keys..., term, w): one row per term occurrence of the weighted text columns.
+
+        The row form of A for counting: fields are stacked first (one fold per
+        field value), tokens are exploded, and expansion, stop words and
+        stemming run as plain column expressions that whole-stage code
+        generation compiles, instead of lambdas evaluated per array element.
+        """
+        stacked = df.select(
+            *key_cols,
+            F.explode(F.array(*[F.struct(F.col(c).alias("text"), F.lit(w).alias("w")) for c, w in fields])).alias("f"),
+        ).select(*key_cols, F.col("f.text").alias("text"), F.col("f.w").alias("w"))
+        tokens = stacked.select(
+            *key_cols, "w", F.explode(F.split(clean_text(F.col("text")), " ")).alias("token")
+        ).where(F.col("token") != "")
+        if self.contractions:
+            pairs = []
+            for k, v in self.contractions.items():
+                pairs += [F.lit(k), F.lit(v)]
+            mapping = F.create_map(*pairs)
+            expansion = F.split(F.try_element_at(mapping, F.col("token")), " ")
+            tokens = tokens.select(*key_cols, "w", F.explode(F.coalesce(expansion, F.array("token"))).alias("token"))
+        stop = self._stop_words()
+        if stop:
+            tokens = tokens.where(~F.col("token").isin(stop))
+        term = porter_stem_udf("token") if self.stem else F.col("token")
+        return tokens.select(*key_cols, term.alias("term"), "w")
+
 
 DEFAULT_ANALYZER = Analyzer()

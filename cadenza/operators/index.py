@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
 from cadenza.functions.artists import artist_list
-from cadenza.functions.udfs import porter_stem_udf
 from cadenza.operators import documents, linking
 from cadenza.operators.common import with_totals
 from cadenza.operators.persist import materialize
@@ -42,19 +41,8 @@ def analyze_fields(text_docs: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER)
 
 
 def _weighted_terms(keyed: DataFrame, key_cols: list[str], fields: list[tuple[str, int]], analyzer: Analyzer) -> DataFrame:
-    """(keys..., term, w): one row per term occurrence of the given text columns with the field weight.
-
-    Each field's token array is referenced exactly once, so the cleaning chain
-    is evaluated once per field; stemming runs on the exploded token column.
-    """
-    def tag(weight):
-        # A one-argument lambda: transform() passes the position to a second argument.
-        return lambda t: F.struct(t.alias("token"), F.lit(weight).alias("w"))
-
-    weighted = F.flatten(F.array(*[F.transform(analyzer.unstemmed(col), tag(w)) for col, w in fields]))
-    exploded = keyed.select(*key_cols, F.explode(weighted).alias("p")).select(*key_cols, "p.token", "p.w")
-    term = porter_stem_udf("token") if analyzer.stem else F.col("token")
-    return exploded.select(*key_cols, term.alias("term"), "w")
+    """(keys..., term, w): one row per term occurrence of the given text columns with the field weight."""
+    return analyzer.term_rows(keyed, key_cols, fields)
 
 
 def _own_field_postings(songs: DataFrame, analyzer: Analyzer, weights: dict) -> DataFrame:
