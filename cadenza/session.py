@@ -19,8 +19,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cadenza") -> SparkSession:
-    """A local session for development and tests, with the UI switched off."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cadenza",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests, with the UI switched off.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for a session whose
+    defaults do not name one.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -31,6 +36,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "caden
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -49,9 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="cadenza-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

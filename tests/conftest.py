@@ -16,10 +16,7 @@ def data_dir():
 def spark():
     from cadenza.session import local_session
 
-    session = local_session(cores=8, shuffle_partitions=8, app="cadenza-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cadenza-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session = local_session(cores=8, shuffle_partitions=8, app="cadenza-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="cadenza-tests-"))
     yield session
     session.stop()
