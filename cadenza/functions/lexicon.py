@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-# English contraction and slang expansions (105 pairs), as the music search
-# project defined them: negations, pronouns, question words, demonstratives,
-# modals, double contractions and slang.
+# English contraction and slang expansions (105 pairs), the analyzer's default
+# map M: negations, pronouns, question words, demonstratives, modals, double
+# contractions and slang.
 CONTRACTIONS = {
     "aren't": "are not",
     "can't": "cannot",
