@@ -20,13 +20,16 @@ from cadenza.operators.skew import salted_join
 PAIR = ["album_key", "artist_key"]
 
 def song_review_links(songs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Distinct (music_id, album_key, artist_key) for every reviewed key pair a song matches."""
-    pairs = linking.distinct_review_pairs(reviews).select(*PAIR)
+    """Distinct (music_id, album_key, artist_key) for every review key pair a song matches.
+
+    A song matches a review when K1 of its album and of one of its artists
+    equal K1 of the review's album and artist.
+    """
+    pairs = linking.keyed_reviews(reviews.select("album", "artist"), require_keys=False).select(*PAIR).distinct()
     exploded = (
         songs.select(F.col("id").alias("music_id"), "album_name", F.explode(artist_list("artists")).alias("artist"))
         .withColumn("album_key", match_key("album_name"))
         .withColumn("artist_key", match_key("artist"))
-        .where((F.col("album_key") != "") & (F.col("artist_key") != ""))
     )
     return exploded.join(pairs, PAIR, "left_semi").select("music_id", *PAIR).distinct()
 
@@ -36,7 +39,9 @@ def pair_reviews(reviews: DataFrame) -> DataFrame:
 
     collect_set removes repeated review rows in the same shuffle that groups them.
     """
-    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "score", "pub_date", "summary", "text"))
+    keyed = linking.keyed_reviews(
+        reviews.select("review_id", "album", "artist", "score", "pub_date", "summary", "text"), require_keys=False
+    )
     return keyed.groupBy(*PAIR).agg(
         F.array_sort(F.collect_set(F.struct("pub_date", "review_id", "score", "summary", "text"))).alias("reviews")
     )
@@ -44,7 +49,7 @@ def pair_reviews(reviews: DataFrame) -> DataFrame:
 
 def aggregate_reviews(reviews: DataFrame) -> DataFrame:
     """All reviews of each key pair merged: count, mean score, summaries and texts in date order."""
-    g = pair_reviews(reviews)
+    g = pair_reviews(reviews).where((F.col("album_key") != "") & (F.col("artist_key") != ""))
     scores = F.filter(F.transform("reviews", lambda r: r["score"]), lambda s: s.isNotNull())
     summaries = F.filter(F.transform("reviews", lambda r: r["summary"]), lambda s: s.isNotNull())
     texts = F.filter(F.transform("reviews", lambda r: r["text"]), lambda s: s.isNotNull())
@@ -75,7 +80,7 @@ def song_review_scores(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     Review sets of different key pairs are disjoint, so per-pair sums and
     counts add up to the song's mean without gathering the reviews.
     """
-    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "score"))
+    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "score"), require_keys=False)
     per_review = keyed.groupBy(*PAIR, "review_id").agg(F.first("score", ignorenulls=True).alias("score"))
     per_pair = per_review.groupBy(*PAIR).agg(
         F.sum("score").alias("_sum"), F.count("score").alias("_n")

@@ -60,7 +60,7 @@ def _own_field_postings(songs: DataFrame, analyzer: Analyzer, weights: dict) ->
 
 def pair_review_terms(reviews: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:
     """(album_key, artist_key, term, n): term occurrences over the distinct reviews of each key pair."""
-    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "summary", "text"))
+    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "summary", "text"), require_keys=False)
     one = keyed.dropDuplicates(["review_id"])
     terms = _weighted_terms(one, documents.PAIR, [("summary", 1), ("text", 1)], analyzer)
     return terms.groupBy(*documents.PAIR, "term").agg(F.count(F.lit(1)).alias("n"))

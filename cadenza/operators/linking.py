@@ -37,13 +37,13 @@ def song_artist_pairs(songs: DataFrame) -> DataFrame:
     )
 
 
-def keyed_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with K1 album and artist keys; rows with an empty key are dropped."""
-    return (
-        reviews.withColumn("album_key", match_key("album"))
-        .withColumn("artist_key", match_key("artist"))
-        .where((F.col("album_key") != "") & (F.col("artist_key") != ""))
-    )
+def keyed_reviews(reviews: DataFrame, require_keys: bool = True) -> DataFrame:
+    """Reviews with K1 album and artist keys. With ``require_keys`` rows whose
+    album or artist key is empty are dropped, as the review filter requires."""
+    keyed = reviews.withColumn("album_key", match_key("album")).withColumn("artist_key", match_key("artist"))
+    if require_keys:
+        keyed = keyed.where((F.col("album_key") != "") & (F.col("artist_key") != ""))
+    return keyed
 
 
 def distinct_review_pairs(reviews: DataFrame) -> DataFrame:

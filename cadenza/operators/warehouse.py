@@ -70,7 +70,7 @@ def dim_artist(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 def _review_pair_scores(reviews: DataFrame) -> DataFrame:
     """Per review key pair: distinct review count and mean non-null score."""
-    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "score"))
+    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "score"), require_keys=False)
     per_review = keyed.groupBy("album_key", "artist_key", "review_id").agg(F.first("score", ignorenulls=True).alias("score"))
     return per_review.groupBy("album_key", "artist_key").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("score").alias("review_score")
@@ -154,7 +154,7 @@ def dim_review(reviews: DataFrame, albums: DataFrame) -> DataFrame:
         "album_key", match_key("album").alias("album_key_k1"), match_key("artist").alias("artist_key_k1")
     ).groupBy("album_key_k1", "artist_key_k1").agg(F.min("album_key").alias("album_key"))
     keyed = linking.keyed_reviews(
-        reviews.select("review_id", "album", "artist", "score", "summary", "text", "pub_date")
+        reviews.select("review_id", "album", "artist", "score", "summary", "text", "pub_date"), require_keys=False
     ).withColumnRenamed("album_key", "album_key_k1").withColumnRenamed("artist_key", "artist_key_k1")
     return (
         keyed.join(album_keys, ["album_key_k1", "artist_key_k1"])

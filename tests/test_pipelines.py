@@ -110,9 +110,7 @@ def brute_index(songs, reviews):
     stop = english_stop_words()
     pairs_reviews = {}
     for r in distinct_by(reviews, "review_id"):
-        key = (ref.k1(r["album"]), ref.k1(r["artist"]))
-        if key[0] and key[1]:
-            pairs_reviews.setdefault(key, []).append(r)
+        pairs_reviews.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), []).append(r)
     postings, dl = {}, {}
     for s in distinct_by(songs, "id"):
         elems = ref.artist_list(s["artists"])
