@@ -133,16 +133,17 @@ class SearchIndex:
 
     @classmethod
     def build(cls, songs: DataFrame, reviews: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER,
-              weights: dict | None = None, materialized: bool = True):
+              weights: dict | None = None, materialized: bool = True, materialize_stats: bool = False):
         """Build the index. With ``materialized`` the postings are written once
-        below the checkpoint folder and the statistics are derived from them."""
+        below the checkpoint folder and the statistics are derived from that
+        table (cheap aggregates, written too with ``materialize_stats``)."""
         postings = build_postings(songs, reviews, analyzer, weights)
         if materialized:
             postings = materialize(postings, "postings")
         lengths = document_lengths(songs, postings)
         n_docs = linking.distinct_songs(songs.select("id")).agg(F.count(F.lit(1)).alias("n_docs"))
         stats = corpus_term_stats(postings, n_docs)
-        if materialized:
+        if materialized and materialize_stats:
             lengths = materialize(lengths, "doc_lengths")
             stats = materialize(stats, "term_stats")
         return cls(postings, lengths, stats)

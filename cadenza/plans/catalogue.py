@@ -104,3 +104,29 @@ def reviewed_songs_from_delimited(spark: SparkSession, songs_path: str, reviews_
     songs = csv_scan(spark, songs_path, SONGS, sep=",")
     reviews = csv_scan(spark, reviews_path, REVIEWS, sep=";")
     return linking.reviewed_songs(songs, reviews)
+
+
+# Reference SQL (DuckDB) for the ingestion rules.
+_BLANK = r"regexp_matches({c}, '^[\s\x{{a0}}]*$')"
+
+INGEST_REVIEWS_SQL = f"""
+SELECT DISTINCT ON (review_id) *
+FROM reviews
+WHERE album IS NOT NULL AND NOT {_BLANK.format(c='album')}
+  AND artist IS NOT NULL AND NOT {_BLANK.format(c='artist')}
+  AND (score IS NULL OR score BETWEEN 0 AND 10)
+"""
+
+INGEST_SONGS_SQL = f"""
+SELECT DISTINCT ON (id) id, name, artists, album_name, popularity,
+       CASE WHEN year = 0 THEN NULL ELSE year END AS year, genre, danceability, energy, loudness,
+       speechiness, acousticness, instrumentalness, liveness, duration_ms, lyrics, false AS bad
+FROM songs
+WHERE name IS NOT NULL AND NOT {_BLANK.format(c='name')}
+  AND coalesce(popularity BETWEEN 0 AND 100, true)
+  AND coalesce(year = 0 OR year BETWEEN 1900 AND 2030, true)
+  AND coalesce(danceability BETWEEN 0 AND 1, true) AND coalesce(energy BETWEEN 0 AND 1, true)
+  AND coalesce(speechiness BETWEEN 0 AND 1, true) AND coalesce(acousticness BETWEEN 0 AND 1, true)
+  AND coalesce(instrumentalness BETWEEN 0 AND 1, true) AND coalesce(liveness BETWEEN 0 AND 1, true)
+  AND coalesce(loudness <= 0, true) AND coalesce(duration_ms >= 0, true)
+"""

@@ -152,3 +152,14 @@ def assistant_context(spark: SparkSession, base: str) -> DataFrame:
     packed = search.pack_context(answers, docs, measures, id_col="request_id")
     requests = cat.assistant_requests.dropDuplicates(["request_id"]).select("request_id", "session_id", "question")
     return packed.join(requests, "request_id").select("request_id", "session_id", "question", "music_ids", "context")
+
+
+# Reference SQL (DuckDB): valid judgments, the highest grade and the number of distinct grades per pair.
+VALIDATE_QRELS_SQL = """
+SELECT query_id, music_id, CAST(max(rel) AS INTEGER) AS rel, CAST(count(DISTINCT rel) AS INTEGER) AS conflicts
+FROM qrels
+WHERE rel BETWEEN 0 AND 3
+  AND music_id IN (SELECT id FROM songs)
+  AND query_id IN (SELECT query_id FROM queries)
+GROUP BY query_id, music_id
+"""

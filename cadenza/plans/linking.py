@@ -142,3 +142,21 @@ def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
         "merged_songs": enrichment.combine_songs(dates, reviewed, "inner"),
     }
     return linking.stage_row_counts(stages)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs plain SQL states exactly.
+_WS_CLASS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+DROP_INCOMPLETE_SONGS_SQL = """
+SELECT * FROM songs WHERE name IS NOT NULL AND artists IS NOT NULL AND album_name IS NOT NULL
+"""
+
+LOWER_TRIM_SQL = f"""
+SELECT name, regexp_replace(lower(name), '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS key
+FROM (SELECT DISTINCT name FROM songs)
+"""
+
+NORMALIZE_WHITESPACE_SQL = f"""
+SELECT name, trim(regexp_replace(lower(coalesce(name, '')), '{_WS_CLASS}+', ' ', 'g')) AS norm
+FROM (SELECT DISTINCT name FROM songs)
+"""

@@ -134,3 +134,12 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
     from cadenza.functions.text import word_count as count_words
 
     return _lyrics(spark, base).select("music_id", count_words("lyrics").alias("word_count"))
+
+
+# Reference SQL (DuckDB): whitespace-separated words of the raw lyrics per distinct song.
+WORD_COUNT_SQL = r"""
+SELECT id AS music_id,
+       CAST(coalesce(len(regexp_extract_all(any_value(lyrics),
+            '[^\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')), 0) AS INTEGER) AS word_count
+FROM songs GROUP BY id
+"""
