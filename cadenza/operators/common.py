@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate (corpus size, means, ranges) to every row.
+    """Attach the columns of a one-row global aggregate (corpus size, means, ranges) to every row.
 
-    ``totals`` is a global aggregation, so it has exactly one row: a proven
-    size bound for the broadcast. The equi-join on a constant places it next
-    to each partition without a shuffle of ``df``.
+    The aggregate is computed once, combined map-side, and its single row
+    comes back as typed literals, so the plan of ``df`` gains neither a join
+    nor a shuffle.
     """
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-        .drop("_one")
-    )
+    row = totals.first()
+    values = row.asDict() if row is not None else {f.name: None for f in totals.schema.fields}
+    return df.select("*", *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in totals.schema.fields])
