@@ -137,3 +137,22 @@ def pack_context(results: DataFrame, text_docs: DataFrame, measure_docs: DataFra
         F.transform("r", lambda x: x["music_id"]).alias("music_ids"),
         F.array_join(F.transform("r", lambda x: x["line"]), "\n").alias("context"),
     )
+
+
+def query_term_coverage(index: SearchIndex, qterms: DataFrame, queries: DataFrame, id_col: str = "query_id") -> DataFrame:
+    """Per query: its distinct analyzed terms, how many the index holds, and the
+    document frequency of its rarest indexed term, to explain empty results."""
+    stats = index.term_stats.select("term", "df")
+    per_query = qterms.select(id_col, "term").join(stats, "term", "left").groupBy(id_col).agg(
+        F.array_sort(F.collect_list("term")).alias("terms"),
+        F.count(F.lit(1)).cast("int").alias("n_terms"),
+        F.count("df").cast("int").alias("n_indexed"),
+        F.min("df").alias("min_df"),
+    )
+    return queries.select(id_col).join(per_query, id_col, "left").select(
+        id_col,
+        F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
+        F.coalesce("n_terms", F.lit(0)).alias("n_terms"),
+        F.coalesce("n_indexed", F.lit(0)).alias("n_indexed"),
+        "min_df",
+    )

@@ -143,3 +143,8 @@ SELECT id AS music_id,
             '[^\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')), 0) AS INTEGER) AS word_count
 FROM songs GROUP BY id
 """
+
+
+def query_term_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per evaluation query: analyzed terms, indexed terms and the rarest term's document frequency."""
+    return search.query_term_coverage(_index(spark, base), _query_terms(spark, base), Catalogue(spark, base).queries)

@@ -70,3 +70,11 @@ def test_metrics_worked_example(spark):
     assert (q2.precision, q2.recall, q2.f1, q2.ap, q2.ndcg) == (0.0, 0.0, 0.0, 0.0, 0.0)
     summary = evaluation.compare_models(evaluation.per_query_metrics(run, grades, ["bm25"], 5)).collect()[0]
     assert summary.n_queries == 2 and round(summary.precision, 6) == 0.3
+
+
+def test_query_term_coverage(spark, tiny):
+    idx, q = tiny
+    queries = spark.createDataFrame([(1, "love night"), (2, "")], "query_id int, text string")
+    got = {r.query_id: r for r in search.query_term_coverage(idx, q, queries).collect()}
+    assert list(got[1].terms) == ["love", "night"] and got[1].n_indexed == 2 and got[1].min_df == 2
+    assert got[2].n_terms == 0 and got[2].min_df is None
