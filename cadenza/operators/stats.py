@@ -139,3 +139,17 @@ def frequent_terms(postings: DataFrame, share: float = 0.00075) -> DataFrame:
     return with_totals(cf, total).where(F.col("cf") >= F.lit(share) * F.col("_total")).select(
         "term", F.col("cf").cast("double").alias("cf_estimate")
     )
+
+
+def review_score_by_label(reviews: DataFrame) -> DataFrame:
+    """Per record label and publication year: distinct reviews, mean score and best-new-music share.
+
+    Repeated review rows count once; the distinct review ids are grouped in
+    one aggregation combined map-side.
+    """
+    one = reviews.select("review_id", "label", "pub_date", "score", "best_new_music").dropDuplicates(["review_id"])
+    return one.groupBy("label", F.year("pub_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("score").alias("avg_score"),
+        F.avg(F.col("best_new_music").cast("double")).alias("best_new_music_share"),
+    )

@@ -130,3 +130,17 @@ WHERE name IS NOT NULL AND NOT {_BLANK.format(c='name')}
   AND coalesce(instrumentalness BETWEEN 0 AND 1, true) AND coalesce(liveness BETWEEN 0 AND 1, true)
   AND coalesce(loudness <= 0, true) AND coalesce(duration_ms >= 0, true)
 """
+
+
+def review_score_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """Mean review score and best-new-music share per label and year."""
+    return stats.review_score_by_label(Catalogue(spark, base).reviews)
+
+
+# Reference SQL (DuckDB): mean review score and best-new-music share per label and year.
+REVIEW_SCORE_BY_LABEL_SQL = """
+SELECT label, CAST(year(pub_date) AS INTEGER) AS year, count(*) AS n_reviews, avg(score) AS avg_score,
+       avg(CAST(best_new_music AS DOUBLE)) AS best_new_music_share
+FROM (SELECT DISTINCT ON (review_id) * FROM reviews)
+GROUP BY label, year(pub_date)
+"""

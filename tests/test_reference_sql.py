@@ -17,6 +17,7 @@ CASES = [
     (evaluation.validate_qrels, evaluation.VALIDATE_QRELS_SQL),
     (catalogue.ingest_reviews, catalogue.INGEST_REVIEWS_SQL),
     (catalogue.ingest_songs, catalogue.INGEST_SONGS_SQL),
+    (catalogue.review_score_by_label, catalogue.REVIEW_SCORE_BY_LABEL_SQL),
 ]
 
 
