@@ -114,6 +114,14 @@ def corpus_term_stats(postings: DataFrame, n_docs: DataFrame) -> DataFrame:
     )
 
 
+def tfidf_norms(postings: DataFrame, term_stats: DataFrame) -> DataFrame:
+    """Euclidean length of each document's tf x idf_tfidf vector."""
+    raw = postings.join(term_stats.select("term", "idf_tfidf"), "term").select(
+        "music_id", (F.col("tf") * F.col("idf_tfidf")).alias("raw")
+    )
+    return raw.groupBy("music_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("tfidf_norm"))
+
+
 def tfidf_vectors(postings: DataFrame, term_stats: DataFrame) -> DataFrame:
     """Unit-length tf x idf_tfidf weight of every posting."""
     raw = postings.join(term_stats.select("term", "idf_tfidf"), "term").select(
@@ -133,19 +141,18 @@ class SearchIndex:
 
     @classmethod
     def build(cls, songs: DataFrame, reviews: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER,
-              weights: dict | None = None, materialized: bool = True, materialize_stats: bool = False):
+              weights: dict | None = None, materialized: bool = True):
         """Build the index. With ``materialized`` the postings are written once
-        below the checkpoint folder and the statistics are derived from that
-        table (cheap aggregates, written too with ``materialize_stats``)."""
+        below the checkpoint folder, and the per-document table (length and
+        TF-IDF norm) is derived from them and written too."""
         postings = build_postings(songs, reviews, analyzer, weights)
         if materialized:
-            postings = materialize(postings, "postings")
-        lengths = document_lengths(songs, postings)
+            postings = materialize(postings, "postings", sort_by=["term"])
         n_docs = linking.distinct_songs(songs.select("id")).agg(F.count(F.lit(1)).alias("n_docs"))
         stats = corpus_term_stats(postings, n_docs)
-        if materialized and materialize_stats:
+        lengths = document_lengths(songs, postings).join(tfidf_norms(postings, stats), "music_id", "left")
+        if materialized:
             lengths = materialize(lengths, "doc_lengths")
-            stats = materialize(stats, "term_stats")
         return cls(postings, lengths, stats)
 
     @classmethod

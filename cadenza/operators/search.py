@@ -29,9 +29,22 @@ def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else df
 
 
+def query_postings(index: SearchIndex, qterms: DataFrame, bounded_queries: bool) -> DataFrame:
+    """Postings of the query terms only.
+
+    For a bounded query set the distinct terms are collected (a fixed, small
+    list) and pushed into the postings scan as an IN filter, so a stored
+    index sorted by term skips the row groups holding no query term.
+    """
+    if not bounded_queries:
+        return index.postings
+    terms = [r.term for r in qterms.select("term").distinct().collect()]
+    return index.postings.where(F.col("term").isin(terms))
+
+
 def boolean_or(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", bounded_queries: bool = True) -> DataFrame:
     """Documents holding at least one query term, with the number of distinct terms matched."""
-    hits = index.postings.select("term", "music_id").join(
+    hits = query_postings(index, qterms, bounded_queries).select("term", "music_id").join(
         _maybe_broadcast(qterms.select(id_col, "term"), bounded_queries), "term"
     )
     return hits.groupBy(id_col, "music_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
@@ -58,7 +71,7 @@ def bm25_scores(
     q = qterms.select(id_col, "term")
     q_stats = index.term_stats.select("term", "idf_bm25").join(q.select("term").distinct(), "term")
     hits = (
-        index.postings.select("term", "music_id", "tf")
+        query_postings(index, qterms, bounded_queries).select("term", "music_id", "tf")
         .join(_maybe_broadcast(q, bounded_queries), "term")
         .join(_maybe_broadcast(q_stats, bounded_queries), "term")
         .join(index.doc_lengths.select("music_id", "dl", "avgdl"), "music_id")
@@ -69,15 +82,22 @@ def bm25_scores(
     return hits.groupBy(id_col, "music_id").agg(F.sum(contribution).alias("score"))
 
 
-def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", bounded_queries: bool = True, vectors: DataFrame | None = None) -> DataFrame:
-    """Cosine of the unit query vector (qtf x idf_tfidf over indexed terms) with each document vector."""
-    vectors = index.tfidf_vectors() if vectors is None else vectors
-    qv = qterms.join(index.term_stats.select("term", "idf_tfidf"), "term").withColumn(
-        "raw", F.col("qtf") * F.col("idf_tfidf")
-    )
+def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", bounded_queries: bool = True) -> DataFrame:
+    """Cosine of the unit query vector (qtf x idf_tfidf over indexed terms) with each document vector.
+
+    Document weights are tf x idf / norm, with the norm stored per document
+    at index build, so only the query terms' postings are read.
+    """
+    idf = index.term_stats.select("term", "idf_tfidf")
+    qv = qterms.join(idf, "term").withColumn("raw", F.col("qtf") * F.col("idf_tfidf"))
     qv = qv.withColumn("wq", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col))))
-    hits = vectors.join(_maybe_broadcast(qv.select(id_col, "term", "wq"), bounded_queries), "term")
-    return hits.groupBy(id_col, "music_id").agg(F.sum(F.col("wq") * F.col("weight")).alias("score"))
+    hits = (
+        query_postings(index, qterms, bounded_queries).select("term", "music_id", "tf")
+        .join(_maybe_broadcast(qv.select(id_col, "term", "wq", "idf_tfidf"), bounded_queries), "term")
+        .join(index.doc_lengths.select("music_id", "tfidf_norm"), "music_id")
+    )
+    weight = F.col("tf") * F.col("idf_tfidf") / F.col("tfidf_norm")
+    return hits.groupBy(id_col, "music_id").agg(F.sum(F.col("wq") * weight).alias("score"))
 
 
 def top_k(scores: DataFrame, k, id_col: str = "query_id", positive_only: bool = False) -> DataFrame:

@@ -44,7 +44,7 @@ def build_search_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_lengths(spark: SparkSession, base: str) -> DataFrame:
-    return _index(spark, base).doc_lengths
+    return _index(spark, base).doc_lengths.select("music_id", "dl", "avgdl", "n_docs")
 
 
 def corpus_term_stats(spark: SparkSession, base: str) -> DataFrame:

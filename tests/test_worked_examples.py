@@ -15,8 +15,8 @@ def tiny(spark):
     docs = spark.createDataFrame(DOCS, "music_id long, title string")
     postings = index.postings_from_documents(docs, plain, weights={"title": 1})
     songs = docs.selectExpr("music_id as id")
-    lengths = index.document_lengths(songs, postings)
     stats = index.corpus_term_stats(postings, songs.selectExpr("count(1) as n_docs"))
+    lengths = index.document_lengths(songs, postings).join(index.tfidf_norms(postings, stats), "music_id", "left")
     idx = index.SearchIndex(postings, lengths, stats)
     queries = spark.createDataFrame([(1, "love night")], "query_id int, text string")
     return idx, search.query_terms(queries, plain)
