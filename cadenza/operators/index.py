@@ -138,22 +138,28 @@ class SearchIndex:
     postings: DataFrame
     doc_lengths: DataFrame
     term_stats: DataFrame
+    _norms: DataFrame | None = None
 
     @classmethod
     def build(cls, songs: DataFrame, reviews: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER,
               weights: dict | None = None, materialized: bool = True):
-        """Build the index. With ``materialized`` the postings are written once
-        below the checkpoint folder, and the per-document table (length and
-        TF-IDF norm) is derived from them and written too."""
+        """Build the index. With ``materialized`` the postings are written once,
+        sorted by term, below the checkpoint folder, and the statistics are
+        derived from that table."""
         postings = build_postings(songs, reviews, analyzer, weights)
         if materialized:
             postings = materialize(postings, "postings", sort_by=["term"])
         n_docs = linking.distinct_songs(songs.select("id")).agg(F.count(F.lit(1)).alias("n_docs"))
         stats = corpus_term_stats(postings, n_docs)
-        lengths = document_lengths(songs, postings).join(tfidf_norms(postings, stats), "music_id", "left")
-        if materialized:
-            lengths = materialize(lengths, "doc_lengths")
-        return cls(postings, lengths, stats)
+        return cls(postings, document_lengths(songs, postings), stats)
+
+    def doc_norms(self) -> DataFrame:
+        """(music_id, tfidf_norm), computed once from the postings on first use."""
+        if "tfidf_norm" in self.doc_lengths.columns:
+            return self.doc_lengths.select("music_id", "tfidf_norm")
+        if self._norms is None:
+            self._norms = materialize(tfidf_norms(self.postings, self.term_stats), "tfidf-norms")
+        return self._norms
 
     @classmethod
     def read(cls, spark, path: str):
@@ -166,7 +172,7 @@ class SearchIndex:
     def write(self, path: str, mode: str = "overwrite") -> None:
         # Postings sorted by term inside files: a search's term filter skips row groups.
         self.postings.repartitionByRange("term").sortWithinPartitions("term", "music_id").write.mode(mode).parquet(f"{path}/postings")
-        self.doc_lengths.write.mode(mode).parquet(f"{path}/doc_lengths")
+        self.doc_lengths.join(self.doc_norms(), "music_id", "left").write.mode(mode).parquet(f"{path}/doc_lengths")
         self.term_stats.write.mode(mode).parquet(f"{path}/term_stats")
 
     def tfidf_vectors(self) -> DataFrame:

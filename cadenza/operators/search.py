@@ -94,7 +94,7 @@ def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id"
     hits = (
         query_postings(index, qterms, bounded_queries).select("term", "music_id", "tf")
         .join(_maybe_broadcast(qv.select(id_col, "term", "wq", "idf_tfidf"), bounded_queries), "term")
-        .join(index.doc_lengths.select("music_id", "tfidf_norm"), "music_id")
+        .join(index.doc_norms(), "music_id")
     )
     weight = F.col("tf") * F.col("idf_tfidf") / F.col("tfidf_norm")
     return hits.groupBy(id_col, "music_id").agg(F.sum(F.col("wq") * weight).alias("score"))
