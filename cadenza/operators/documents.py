@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.artists import artist_list, main_artist
 from cadenza.functions.text import light_key, match_key, word_count
 from cadenza.operators import enrichment, linking
-from cadenza.operators.common import with_totals
+from cadenza.operators.scaling import log_scale, minmax_scale, zscore_scale
 from cadenza.operators.skew import salted_join
 
 PAIR = ["album_key", "artist_key"]
@@ -146,39 +146,17 @@ def raw_measures(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     return base.join(song_review_scores(songs, reviews), "music_id", "left")
 
 
-def _minmax(c: str, stats, out: str):
-    lo, hi = stats[f"{c}_min"], stats[f"{c}_max"]
-    return F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise(
-        (F.col(c) - lo) / (hi - lo)
-    ).alias(out)
-
-
 def measure_documents(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Normalized measures per song: z-score loudness, ln(1 + x) duration and
     word count (a duration of 0 is unknown), min-max for the rest."""
-    raw = raw_measures(songs, reviews).withColumn(
-        "duration_log", F.when(F.col("duration_ms") > 0, F.log1p(F.col("duration_ms").cast("double")))
-    ).withColumn("word_log", F.log1p(F.col("word_count").cast("double")))
-    minmax_cols = ["popularity", "danceability", "energy", "speechiness", "acousticness",
-                   "instrumentalness", "liveness", "review_score"]
-    aggs = []
-    for c in minmax_cols:
-        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    aggs += [F.avg("loudness").alias("loud_mean"), F.stddev_pop("loudness").alias("loud_sd")]
-    joined = with_totals(raw, raw.agg(*aggs))
-    loud = F.when(F.col("loudness").isNull(), F.lit(None).cast("double")).when(
-        (F.col("loud_sd") == 0) | F.col("loud_sd").isNull(), F.lit(0.0)
-    ).otherwise((F.col("loudness") - F.col("loud_mean")) / F.col("loud_sd"))
-    cols = {
-        "music_popularity": _minmax("popularity", joined, "music_popularity"),
-        "loudness": loud.alias("loudness"),
-        "duration": F.col("duration_log").alias("duration"),
-        "word_count": F.col("word_log").alias("word_count"),
-    }
-    for c in minmax_cols:
-        if c != "popularity":
-            cols[c] = _minmax(c, joined, c)
-    return joined.select("music_id", *[cols[c] for c in MEASURE_COLUMNS])
+    raw = raw_measures(songs, reviews)
+    minmax = {c: c for c in ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness", "review_score"]}
+    minmax["popularity"] = "music_popularity"
+    scaled = minmax_scale(raw, minmax)
+    scaled = zscore_scale(scaled, {"loudness": "loudness"})
+    scaled = log_scale(scaled, {"duration_ms": "duration"}, positive_only=True)
+    scaled = log_scale(scaled, {"word_count": "word_count"})
+    return scaled.select("music_id", *MEASURE_COLUMNS)
 
 
 def linked_documents(text_docs: DataFrame, measure_docs: DataFrame) -> DataFrame:
