@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.artists import first_artist_or_raw, main_artist
 from cadenza.functions.text import light_key, lower_trim
+from cadenza.operators.common import keep_best_per_key
 
 # The decoded part of a registry response: recordings with an optional title
 # and releases with an optional date string.
@@ -45,23 +46,13 @@ def lookup_pairs(songs: DataFrame) -> DataFrame:
     """
     rows = songs.select("name", main_artist("artists").alias("main_artist"), "popularity")
     rows = rows.withColumn("name_key", light_key("name")).withColumn("artist_key", light_key("main_artist"))
-    best = F.min(
-        F.struct(
-            F.col("popularity").isNull().alias("p_null"),
-            (-F.col("popularity")).alias("neg_pop"),
-            F.col("name").isNull().alias("n_null"),
-            F.col("name").alias("name"),
-            F.col("main_artist").isNull().alias("a_null"),
-            F.col("main_artist").alias("main_artist"),
-            F.col("popularity").alias("popularity"),
-        )
-    ).alias("kept")
-    return (
-        rows.groupBy("name_key", "artist_key")
-        .agg(best)
-        .select("name_key", "artist_key", "kept.name", "kept.main_artist", "kept.popularity")
-        .withColumn("query", lookup_query(F.col("name"), F.col("main_artist")))
+    kept = keep_best_per_key(
+        rows,
+        ["name_key", "artist_key"],
+        [("popularity", True), ("name", False), ("main_artist", False)],
+        ["name", "main_artist", "popularity"],
     )
+    return kept.withColumn("query", lookup_query(F.col("name"), F.col("main_artist")))
 
 
 def _pair_order():

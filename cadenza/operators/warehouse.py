@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.artists import artist_list
 from cadenza.functions.text import fold_name, match_key, match_key_tail, word_count
 from cadenza.operators import enrichment, linking
+from cadenza.operators.common import keep_best_per_key
 
 UNKNOWN_DATE_KEY = -1
 
@@ -47,20 +48,11 @@ def dim_artist(songs: DataFrame, artists: DataFrame) -> DataFrame:
         .where(F.col("name") != "")
         .distinct()
     )
-    best = F.min(
-        F.struct(
-            F.col("followers").isNull().alias("f_null"),
-            (-F.col("followers")).alias("neg_f"),
-            F.col("artist_id"),
-            F.col("followers"),
-            F.col("popularity"),
-        )
-    )
-    profiles = (
-        artists.select(fold_name("name").alias("name"), "artist_id", "followers", "popularity")
-        .groupBy("name")
-        .agg(best.alias("b"))
-        .select("name", "b.followers", "b.popularity")
+    profiles = keep_best_per_key(
+        artists.select(fold_name("name").alias("name"), "artist_id", "followers", "popularity"),
+        ["name"],
+        [("followers", True), ("artist_id", False)],
+        ["followers", "popularity"],
     )
     return credited.join(profiles, "name", "left").select(
         surrogate_key("name").alias("artist_key"), "name",
