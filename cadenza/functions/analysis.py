@@ -2,8 +2,9 @@
 
 A(x): null gives []; clean (fold, lower, punctuation); split at spaces;
 expand contractions with map M; drop stop words of list S; stem with
-Porter's algorithm. Everything up to the stop words runs JVM-side on arrays;
-stemming is one memoizing Arrow UDF over each token array.
+Porter's algorithm. Everything up to the stop words runs JVM-side; stemming
+is a memoizing Arrow UDF. ``terms`` gives A as an ordered array per value;
+``term_rows`` gives the same terms as exploded rows for counting.
 """
 
 from __future__ import annotations

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.udfs import fold_marks_udf, fold_marks_value
 
-# White space as Python's str.isspace sees it: the ASCII controls Java's \\s
+# White space as Python's str.isspace sees it: the ASCII controls Java's \s
 # covers, plus the information separators 0x1c-0x1f, NEL, no-break space and
 # the Unicode spaces. The extra ones are first mapped to a plain space with a
-# single-pass translate, so the regular expressions can use the fast \\s.
+# single-pass translate, so the regular expressions can use the fast \s.
 _EXTRA_WS = "\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 WS = "\\s" + _EXTRA_WS
 

@@ -7,7 +7,7 @@ import math
 import pytest
 
 import reference_impl as ref
-from test_pipelines import brute_release_dates, distinct_by, review_pairs, rows
+from test_pipelines import brute_release_dates, distinct_by, rows
 from cadenza.operators import assistant, documents, evaluation, warehouse
 from cadenza.sources.tables import Catalogue
 

@@ -1,7 +1,6 @@
 """Whole jobs against brute-force Python over the same tables (sf0.01 and the odd-rows copy)."""
 
 import json
-import math
 
 import pyarrow.parquet as pq
 import pytest

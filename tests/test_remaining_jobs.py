@@ -1,14 +1,13 @@
 """Artist pairs, artist dimension, scored candidates, artist ingestion and the sketches' bounds."""
 
 import ast
-import json
 import math
 
 import pytest
 
 import reference_impl as ref
 from test_pipelines import brute_index, distinct_by, rows
-from cadenza.operators import enrichment, index, ingest, linking, stats, warehouse
+from cadenza.operators import enrichment, ingest, linking, stats, warehouse
 from cadenza.sources.tables import Catalogue
 from cadenza.plans import catalogue as catalogue_plans
 
