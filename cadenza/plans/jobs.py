@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import assistant, enrichment, evaluation, ingest, linking
+from cadenza.operators import assistant, documents, enrichment, evaluation, ingest, linking
 from cadenza.plans import evaluation as evaluation_plans
 from cadenza.plans import linking as linking_plans
 from cadenza.plans import warehouse as warehouse_plans
@@ -61,6 +61,13 @@ def run_stage_row_counts(spark: SparkSession, source: str, out: str) -> None:
     counts.withColumn("run_at", F.lit(stamp).cast("timestamp_ntz")).write.mode("append").parquet(f"{out}/stage_row_counts")
 
 
+def run_documents(spark: SparkSession, source: str, out: str) -> None:
+    """The text documents and the measure documents, one row per song each."""
+    cat = Catalogue(spark, source)
+    documents.text_documents(cat.songs, cat.reviews, cat.responses).write.mode("overwrite").parquet(f"{out}/text_documents")
+    documents.measure_documents(cat.songs, cat.reviews).write.mode("overwrite").parquet(f"{out}/measure_documents")
+
+
 def run_build_warehouse(spark: SparkSession, source: str, out: str) -> None:
     """Six dimensions and the fact, checked for integrity after writing."""
     warehouse_plans.store_warehouse(warehouse_plans.warehouse_tables(spark, source), out)
@@ -120,6 +127,7 @@ JOBS = {
     "enrich_release_dates": run_enrich_release_dates,
     "combine_songs": run_combine_songs,
     "stage_row_counts": run_stage_row_counts,
+    "documents": run_documents,
     "build_warehouse": run_build_warehouse,
     "build_search_index": run_build_search_index,
     "compare_models": run_compare_models,
