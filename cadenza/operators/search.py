@@ -100,14 +100,15 @@ def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id"
     return hits.groupBy(id_col, "music_id").agg(F.sum(F.col("wq") * weight).alias("score"))
 
 
-def top_k(scores: DataFrame, k, id_col: str = "query_id", positive_only: bool = False) -> DataFrame:
-    """Rank 1..k per query by score rounded to six places (descending), then music_id.
+def top_k(scores: DataFrame, k, id_col: str = "query_id", positive_only: bool = False, digits: int | None = 6) -> DataFrame:
+    """Rank 1..k per query by score (rounded to ``digits`` places unless None), descending, then music_id.
 
     ``k`` is an int, or the name of a per-query column holding it.
     """
     if positive_only:
         scores = scores.where(F.col("score") > 0)
-    w = Window.partitionBy(id_col).orderBy(F.round("score", 6).desc(), F.col("music_id").asc())
+    order = F.col("score") if digits is None else F.round("score", digits)
+    w = Window.partitionBy(id_col).orderBy(order.desc(), F.col("music_id").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w).cast("int"))
     limit = F.lit(k) if isinstance(k, int) else F.col(k)
     return ranked.where(F.col("rank") <= limit)
