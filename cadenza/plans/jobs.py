@@ -48,6 +48,13 @@ def run_enrich_release_dates(spark: SparkSession, source: str, out: str, n: int
     enrichment.undecodable_audit(cat.responses).write.mode("overwrite").parquet(f"{out}/undecodable_responses")
 
 
+def run_decode_lookup_responses(spark: SparkSession, source: str, out: str) -> None:
+    """Dated release candidates of the response log, with counts of undecodable bodies."""
+    cat = Catalogue(spark, source)
+    enrichment.decode_responses(cat.responses).write.mode("overwrite").parquet(f"{out}/release_candidates")
+    enrichment.undecodable_audit(cat.responses).write.mode("overwrite").parquet(f"{out}/undecodable_responses")
+
+
 def run_combine_songs(spark: SparkSession, source: str, out: str) -> None:
     """Merged songs written as UTF-8 CSV with every field quoted."""
     merged = linking_plans.combine_songs(spark, source)
@@ -125,6 +132,7 @@ def run_parse_assistant_filters(spark: SparkSession, source: str, out: str) -> N
 JOBS = {
     "reviewed_songs": run_reviewed_songs,
     "enrich_release_dates": run_enrich_release_dates,
+    "decode_lookup_responses": run_decode_lookup_responses,
     "combine_songs": run_combine_songs,
     "stage_row_counts": run_stage_row_counts,
     "documents": run_documents,
