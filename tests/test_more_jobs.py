@@ -241,3 +241,20 @@ def test_fact_rows(spark, data_dir, sf):
     fact = warehouse.build_fact(cat.songs, cat.reviews, cat.responses).collect()
     assert len(fact) == len(want)
     assert {r.music_id: (r.music_popularity, r.word_count) for r in fact} == want
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_stage_row_counts(spark, data_dir, sf):
+    from cadenza.plans.linking import stage_row_counts
+
+    songs, reviews, responses = rows(data_dir, sf, "songs"), rows(data_dir, sf, "reviews"), rows(data_dir, sf, "responses")
+    pairs = {(ref.k1(r["album"]), ref.k1(r["artist"])) for r in reviews if ref.k1(r["album"]) and ref.k1(r["artist"])}
+    reviewed = {(s["id"], e) for s in distinct_by(songs, "id") for e in ref.artist_list(s["artists"]) if (ref.k1(s["album_name"]), ref.k1(e)) in pairs}
+    dates = brute_release_dates(songs, responses, 10000)
+    got = {r.stage: r.rows for r in stage_row_counts(spark, f"{data_dir}/{sf}").collect()}
+    assert got["songs_raw"] == len(songs)
+    assert got["songs_distinct"] == len({s["id"] for s in songs})
+    assert got["review_pairs"] == len(pairs)
+    assert got["reviewed_songs"] == len(reviewed)
+    assert got["lookup_pairs"] == len(dates)
+    assert got["dated_pairs"] == sum(1 for d in dates.values() if d is not None)
