@@ -258,3 +258,32 @@ def test_stage_row_counts(spark, data_dir, sf):
     assert got["reviewed_songs"] == len(reviewed)
     assert got["lookup_pairs"] == len(dates)
     assert got["dated_pairs"] == sum(1 for d in dates.values() if d is not None)
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_artist_catalogue_summary(spark, data_dir, sf):
+    songs, reviews = rows(data_dir, sf, "songs"), rows(data_dir, sf, "reviews")
+    by_pair = {}
+    for r in distinct_by(reviews, "review_id"):
+        by_pair.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), []).append(r)
+    per_artist = {}
+    albums = {}
+    for s in distinct_by(songs, "id"):
+        lst = ref.artist_list(s["artists"])
+        if not lst:
+            continue
+        a = ref.fold_name(lst[0])
+        per_artist.setdefault(a, []).append(s)
+        if s["album_name"] is not None:
+            albums.setdefault(a, set()).add(ref.fold_name(s["album_name"]))
+    cat = _cat(spark, data_dir, sf)
+    got = {r.artist: r for r in stats.artist_catalogue_summary(cat.songs, warehouse.dim_album(cat.songs, cat.reviews)).collect()}
+    assert set(got) == set(per_artist)
+    for a, ss in per_artist.items():
+        r = got[a]
+        assert r.n_songs == len(ss)
+        assert r.n_albums == len(albums.get(a, set()))
+        pops = [s["popularity"] for s in ss if s["popularity"] is not None]
+        assert (r.avg_popularity is None and not pops) or math.isclose(r.avg_popularity, sum(pops) / len(pops))
+        reviewed = [al for al in albums.get(a, set()) if by_pair.get((ref.k1(al), ref.k1(a)))]
+        assert r.reviewed_albums == len(reviewed)
