@@ -87,7 +87,7 @@ def song_review_scores(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     links = song_review_links(songs, reviews)
     return links.join(per_pair, PAIR).groupBy("music_id").agg(
-        (F.sum("_sum") / F.sum("_n")).alias("review_score")
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("review_score")
     )
 
 

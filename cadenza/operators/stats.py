@@ -87,14 +87,18 @@ def score_popularity_correlation(raw_measures: DataFrame, songs: DataFrame) -> D
     s = raw_measures.select("music_id", "popularity", "review_score").join(genres, "music_id").where(
         F.col("genre").isNotNull() & (F.col("genre") != "") & F.col("popularity").isNotNull() & F.col("review_score").isNotNull()
     )
+    pop = F.col("popularity").cast("double")
     g = s.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n_songs"),
-        F.corr(F.col("popularity").cast("double"), "review_score").alias("pearson"),
-        F.var_pop("popularity").alias("_vp"), F.var_pop("review_score").alias("_vs"),
+        F.covar_pop(pop, "review_score").alias("_cov"),
+        F.var_pop(pop).alias("_vp"), F.var_pop("review_score").alias("_vs"),
     )
-    return g.where(F.col("n_songs") >= 3).select(
-        "genre", "n_songs", F.when((F.col("_vp") > 0) & (F.col("_vs") > 0), F.col("pearson")).alias("pearson")
+    # Zero variance gives null, never a division by zero (ANSI mode raises on one).
+    pearson = F.when(
+        (F.col("_vp") > 0) & (F.col("_vs") > 0),
+        F.try_divide(F.col("_cov"), F.sqrt(F.col("_vp")) * F.sqrt(F.col("_vs"))),
     )
+    return g.where(F.col("n_songs") >= 3).select("genre", "n_songs", pearson.alias("pearson"))
 
 
 def approx_vocabulary_size(index_terms: DataFrame, lyric_tokens: DataFrame, rsd: float = 0.01) -> DataFrame:

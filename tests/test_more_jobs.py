@@ -287,3 +287,37 @@ def test_artist_catalogue_summary(spark, data_dir, sf):
         assert (r.avg_popularity is None and not pops) or math.isclose(r.avg_popularity, sum(pops) / len(pops))
         reviewed = [al for al in albums.get(a, set()) if by_pair.get((ref.k1(al), ref.k1(a)))]
         assert r.reviewed_albums == len(reviewed)
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_score_popularity_correlation(spark, data_dir, sf):
+    songs, reviews = rows(data_dir, sf, "songs"), rows(data_dir, sf, "reviews")
+    by_pair = {}
+    for r in distinct_by(reviews, "review_id"):
+        by_pair.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), {})[r["review_id"]] = r["score"]
+    groups = {}
+    for s in distinct_by(songs, "id"):
+        g = ref.fold_name(s["genre"]) if s["genre"] is not None else None
+        if not g or s["popularity"] is None:
+            continue
+        matched = {}
+        for e in ref.artist_list(s["artists"]):
+            matched.update(by_pair.get((ref.k1(s["album_name"]), ref.k1(e)), {}))
+        scores = [x for x in matched.values() if x is not None]
+        if scores:
+            groups.setdefault(g, []).append((float(s["popularity"]), sum(scores) / len(scores)))
+    want = {}
+    for g, xy in groups.items():
+        if len(xy) < 3:
+            continue
+        n = len(xy)
+        mx, my = sum(x for x, _ in xy) / n, sum(y for _, y in xy) / n
+        vx, vy = sum((x - mx) ** 2 for x, _ in xy), sum((y - my) ** 2 for _, y in xy)
+        cov = sum((x - mx) * (y - my) for x, y in xy)
+        want[g] = (n, cov / math.sqrt(vx * vy) if vx > 0 and vy > 0 else None)
+    cat = _cat(spark, data_dir, sf)
+    got = {r.genre: (r.n_songs, r.pearson) for r in stats.score_popularity_correlation(documents.raw_measures(cat.songs, cat.reviews), cat.songs).collect()}
+    assert set(got) == set(want)
+    for g, (n, p) in want.items():
+        assert got[g][0] == n
+        assert (p is None and got[g][1] is None) or math.isclose(got[g][1], p, rel_tol=1e-9, abs_tol=1e-9)
