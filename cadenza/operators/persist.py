@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame
 from cadenza.session import scratch_path
 
 
-def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None,
+                compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder below the checkpoint root and return a scan of it.
 
     ``sort_by`` orders rows within each file, so Parquet min/max statistics
-    let later filters on those columns skip row groups.
+    let later filters on those columns skip row groups. ``compression`` names a
+    codec other than the session's.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
