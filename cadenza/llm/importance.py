@@ -8,20 +8,18 @@ draws k documents without replacement in proportion to their weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.tables import sum_tables
 from cadenza.llm.wordhash import U64, Words, mix, text_chunks
 from cadenza.operators.persist import materialize
 
 BUCKETS = 1 << 15
 # A short text says little of its kind: so many features of neutral weight are added to each text.
 PRIOR_FEATURES = 20
-_PART = 1 << 10
 
 
 def ngram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -40,32 +38,16 @@ def ngram_buckets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _count_tables(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Feature counts of target rows (``good`` = 1) and of all rows, summed over the cluster.
+    """Feature counts of target rows (``good`` = 1) and of all rows."""
+    def add(batch: pd.DataFrame, table: np.ndarray) -> None:
+        good = batch["good"].to_numpy() == 1
+        for at, texts in text_chunks(batch["text"].tolist()):
+            bucket, text, _ = ngram_buckets(texts)
+            table[:BUCKETS] += np.bincount(bucket[good[at + text]], minlength=BUCKETS)
+            table[BUCKETS:] += np.bincount(bucket, minlength=BUCKETS)
 
-    Every task sends one fixed-size table, cut in parts that are summed in parallel.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
-            good = batch["good"].to_numpy() == 1
-            for at, texts in text_chunks(batch["text"].tolist()):
-                bucket, text, _ = ngram_buckets(texts)
-                tables[0] += np.bincount(bucket[good[at + text]], minlength=BUCKETS)
-                tables[1] += np.bincount(bucket, minlength=BUCKETS)
-        yield pd.DataFrame({"part": np.arange(2 * BUCKETS // _PART), "counts": list(tables.reshape(-1, _PART))})
-
-    def add(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_PART, np.int64)
-        for row in rows:
-            total += np.stack(row["counts"]).sum(0)
-        yield pd.DataFrame({"part": [key[0]], "counts": [total]})
-
-    schema = "part long, counts array<long>"
-    parts = docs.select("text", "good").mapInPandas(count, schema).groupBy("part").applyInPandas(add, schema).collect()
-    total = np.zeros((2 * BUCKETS // _PART, _PART), np.int64)
-    for row in parts:
-        total[row.part] = row.counts
-    return total.reshape(2, BUCKETS)[0], total.reshape(2, BUCKETS)[1]
+    table = sum_tables(docs.select("text", "good"), add, 2 * BUCKETS)
+    return table[:BUCKETS], table[BUCKETS:]
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
@@ -99,63 +81,71 @@ def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4096) -> float:
 
 
 def calibrate(weight: np.ndarray, good: np.ndarray) -> float:
-    """The weight that best separates labelled good from bad rows, equal weight to both kinds."""
+    """The weight that best separates labelled good from bad rows, a lost share of good rows counting double."""
     cuts = np.unique(weight)
     bad_below = np.searchsorted(np.sort(weight[~good]), cuts) / max(1, (~good).sum())
     good_below = np.searchsorted(np.sort(weight[good]), cuts) / max(1, good.sum())
-    best = int(np.argmax(bad_below - good_below))
+    best = int(np.argmax(bad_below - 2 * good_below))
     return float((cuts[best] + cuts[best - 1]) / 2) if best else float(cuts[0]) - 1.0
 
 
+def weigh(texts: list[str | None], ids: np.ndarray, ratio: np.ndarray, noise: float, seed: int) -> pd.DataFrame:
+    """Features, mean log ratio and noisy draw of each text."""
+    out = []
+    for at, held in text_chunks(texts):
+        bucket, text, n = ngram_buckets(held)
+        features = np.bincount(text, minlength=n)
+        weight = np.bincount(text, ratio[bucket], n) / (features + PRIOR_FEATURES)
+        content = np.bincount(text, bucket, n).astype(U64) * U64(BUCKETS) + features.astype(U64)
+        key = mix(mix(content + U64(seed)) ^ ids[at:at + n].astype(np.int64).view(U64))
+        uniform = ((key >> U64(11)).astype(float) + 0.5) / 2.0 ** 53
+        # The noise is that of a whole document's weight, spread over its features.
+        draw = weight - noise * np.log(-np.log(uniform)) / (features + PRIOR_FEATURES)
+        out.append(pd.DataFrame({"n_features": features, "log_weight": weight, "draw": draw}))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["n_features", "log_weight", "draw"], dtype=float)
+
+
 def importance_sample(docs: DataFrame, labels: DataFrame, k: int | None = None, training_rows: int = 20_000,
                       noise: float = 0.1, seed: int = 11) -> DataFrame:
-    """Every row of ``docs`` with ``log_weight`` (importance per feature), ``draw`` and ``kept``.
+    """``docs`` with ``n_features``, ``log_weight`` (importance per feature), ``draw`` and ``kept``.
 
     ``labels`` has (doc_id, quality 0/1); at most ``training_rows`` of them, chosen by a hash of
-    the id, form the target model. The raw model counts all of ``docs``. ``k`` is how many rows to
+    the id, are used: two thirds form the target model, the others calibrate. The raw model counts all of ``docs``. ``k`` is how many rows to
     draw; by default as many as weigh more than the point that best separates labelled rows.
     ``noise`` scales the Gumbel noise. It is a hash of the row, so reruns and retried tasks agree
-    and equal rows share their fate. Texts that are null or hold no word weigh nothing and are rejected.
-    Without labelled rows of both kinds and without ``k``, all rows with a word are kept.
+    and equal rows share their fate. Texts that are null or hold no word are rejected. Without
+    labelled rows of both kinds and without ``k``, all rows with a word are kept. Columns of ``docs``
+    that have the name of a new one are replaced.
     """
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.max("quality").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marked = texts.join(F.broadcast(chosen), "doc_id", "left")
-    target, raw = _count_tables(marked)
+    marked = texts.join(F.broadcast(chosen), "doc_id", "left").withColumn(
+        "fitted", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(3)) > 0)
+    target, raw = _count_tables(marked.select("text", F.when(F.col("fitted"), F.col("good")).alias("good")))
     ratio = log_ratios(target, raw) if target.sum() else np.zeros(BUCKETS)
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at, held in text_chunks(batch["text"].tolist()):
-                bucket, text, n = ngram_buckets(held)
-                features = np.bincount(text, minlength=n)
-                own = batch.iloc[at:at + n]
-                weight = np.bincount(text, ratio[bucket], n) / (features + PRIOR_FEATURES)
-                content = np.bincount(text, bucket, n).astype(U64) * U64(BUCKETS) + features.astype(U64)
-                key = mix(mix(content + U64(seed)) ^ own["doc_id"].fillna(-1).to_numpy().astype(np.int64).view(U64))
-                uniform = ((key >> U64(11)).astype(float) + 0.5) / 2.0 ** 53
-                yield pd.DataFrame({
-                    "doc_id": own["doc_id"].array, "good": own["good"].array, "n_features": features, "log_weight": weight,
-                    # The noise is that of a whole document's weight, spread over its features.
-                    "draw": weight - noise * np.log(-np.log(uniform)) / (features + PRIOR_FEATURES)})
-
-    weighed = materialize(marked.mapInPandas(
-        weigh, "doc_id long, good int, n_features long, log_weight double, draw double"), "importance")
-    usable = weighed.where("n_features > 0")
+    @F.pandas_udf("n_features long, log_weight double, draw double")
+    def weighed(ids: pd.Series, text: pd.Series) -> pd.DataFrame:
+        return weigh(text.tolist(), ids.fillna(-1).to_numpy(), ratio, noise, seed)
+
+    weights = weighed(F.col("doc_id").cast("long"), "text")
+    usable = materialize(marked.select("doc_id", "good", "fitted", weights.alias("w")).select("doc_id", "good", "fitted", "w.*"),
+                         "importance").where("n_features > 0")
     if k is None:
-        known = usable.where("good is not null").dropDuplicates(["doc_id"]).select("good", "log_weight").toPandas()
+        known = usable.where("good is not null and not fitted").dropDuplicates(["doc_id"]).select("good", "log_weight").toPandas()
         good = (known["good"] == 1).to_numpy()
-        both = good.any() and not good.all()
-        cut = calibrate(known["log_weight"].to_numpy(), good) if both else -np.inf
+        cut = calibrate(known["log_weight"].to_numpy(), good) if good.any() and not good.all() else -np.inf
         k = usable.where(F.col("log_weight") >= float(cut)).count()
     threshold = kth_largest(usable, "draw", k) if 0 < k < usable.count() else (-np.inf if k else np.inf)
-    return weighed.select("doc_id", "n_features", "log_weight", "draw",
-                          ((F.col("n_features") > 0) & (F.col("draw") >= float(threshold))).alias("kept"))
+    # Weighed once more beside all columns: cheaper than shuffling the texts to their weights.
+    out = docs.drop("n_features", "log_weight", "draw", "kept").withColumn("__w", weights)
+    return out.select("*", "__w.*").drop("__w").withColumn(
+        "kept", (F.col("n_features") > 0) & (F.col("draw") >= float(threshold)))
 
 
 def documents_by_importance(spark: SparkSession, base: str) -> DataFrame:
     """Importance resampling of every document of a corpus folder."""
-    return importance_sample(spark.read.parquet(f"{base}/documents.parquet"),
-                             spark.read.parquet(f"{base}/labels.parquet"))
+    drawn = importance_sample(spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet"))
+    return drawn.select("doc_id", "n_features", "log_weight", "draw", "kept")

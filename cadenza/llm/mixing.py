@@ -72,16 +72,18 @@ def permute_index(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.nd
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, source, size) of every document; ``row`` numbers the rows uniquely."""
+    """(row, doc_id, source, size) of every document; ``row`` is its ``monotonically_increasing_id`` in ``docs``.
+
+    ``docs`` should be a scan of files, whose rows a retried task numbers alike.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["size"] = np.concatenate([Words(t).per_text() for _, t in text_chunks(batch["text"].tolist())] or [[]])
-            yield batch[["doc_id", "source", "size"]]
+            yield batch[["row", "doc_id", "source", "size"]]
 
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    sized = sized.mapInPandas(run, "doc_id long, source string, size long")
-    # Numbered after it is written: a retried task then finds the same numbers.
-    return materialize(sized, "word-counts").withColumn("row", F.monotonically_increasing_id())
+    sized = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.col("source").cast("string").alias("source"), "text")
+    return materialize(sized.mapInPandas(run, "row long, doc_id long, source string, size long"), "word-counts")
 
 
 def plan_mixture(sized: DataFrame, most: float = 3.0) -> pd.DataFrame:
@@ -146,7 +148,8 @@ def mix_sources(sized: DataFrame, plan: pd.DataFrame, seed: int = 3) -> DataFram
     draws = spark.createDataFrame(drawn, "shard long, number long, first long, n long, blocks long").repartition("shard", "number")
     draws = draws.select("shard", "number", "blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("draw"))
     draws = draws.mapInPandas(map_draws, "shard long, number long, draw long, block long")
-    return draws.join(blocks, ["number", "block"]).select("shard", "number", "draw", "row", "doc_id", "first_word", "n_words")
+    # Both sides grow with the corpus: the few rows that the draws come from must not pass for a small table.
+    return draws.hint("merge").join(blocks, ["number", "block"]).select("shard", "number", "draw", "row", "doc_id", "first_word", "n_words")
 
 
 def mixture_by_document(docs: DataFrame, seed: int = 3) -> DataFrame:
