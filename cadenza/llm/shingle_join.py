@@ -1,10 +1,10 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams, exactly.
 
 Documents are sets of hashed shingles. Equal sets are one class. Similar sets must share one
-of their few rarest shingles, so only classes that do are compared, and a parity bitmap of each set
-rules out most pairs. What is left is a T-occurrence search: the lists of documents that hold
-each shingle of a query set are divided, short lists are merged by a heap, long ones are probed by binary
-search, and documents that reach the required overlap are retained.
+of their few rarest shingles, so only classes that do are compared. A small table of counts for
+each set rules out most pairs. What is left is a T-occurrence search: the lists of documents that
+hold each shingle of a query set are divided, short lists are merged by a heap, long ones are
+probed by binary search, and documents that reach the required overlap are retained.
 
 Classes that hang together already are not compared again, so a group of n near copies costs in
 the order of n comparisons, not of their pairs.
@@ -91,8 +91,8 @@ def t_occurrence(query: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
 
 
 def _describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """(doc_id, n, key, bitmap, rare): each document's set size, hashes of the whole set, its parity
-    bitmap, and the rarest shingles, one of which any similar set must share.
+    """(doc_id, n, key, bitmap, tally, rare): each document's set size, hashes of the whole set, its shingles
+    counted in 512 cells (``bitmap`` has the counts' parities), and the rarest shingles, one of which any similar set must share.
 
     Rarity is read from a table of counts of hashed shingles over all documents; ties are broken by the
     hash, so that all documents order their shingles alike.
@@ -113,19 +113,20 @@ def _describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 ends = np.cumsum(n)
                 total = np.concatenate([[U64(0)], np.cumsum(mix(shingle + U64(1)))])
                 again = np.concatenate([[U64(0)], np.cumsum(mix(shingle ^ U64(0x5DEECE66D)))])
-                bits = np.zeros((len(texts), 64 * BITMAP_WORDS), np.uint8)
-                np.add.at(bits, (owner, (shingle & U64(64 * BITMAP_WORDS - 1)).astype(np.int64)), 1)
-                bitmap = np.packbits(bits & 1, axis=1).view(np.int64)
+                cells = owner * 64 * BITMAP_WORDS + (shingle & U64(64 * BITMAP_WORDS - 1)).astype(np.int64)
+                bits = np.bincount(cells, minlength=len(texts) * 64 * BITMAP_WORDS).reshape(len(texts), -1)
+                bitmap = np.packbits((bits & 1).astype(np.uint8), axis=1).view(np.int64)
+                tally = np.minimum(bits, 255).astype(np.uint8)
                 order = np.lexsort((shingle, rank[(shingle >> U64(46)).astype(np.int64)], owner))
                 keep = n - -(-percent * n // 100) + 1
                 ranked = shingle[order].view(np.int64)
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[at:at + len(texts)].array, "n": n,
                     "key": (total[ends] - total[ends - n]).view(np.int64), "key2": (again[ends] - again[ends - n]).view(np.int64),
-                    "bitmap": list(bitmap), "rare": [ranked[e - m:e - m + min(m, p)] for e, m, p in zip(ends, n, keep, strict=True)]})
+                    "bitmap": list(bitmap), "tally": [t.tobytes() for t in tally], "rare": [ranked[e - m:e - m + min(m, p)] for e, m, p in zip(ends, n, keep, strict=True)]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n long, key long, key2 long, bitmap array<long>, rare array<long>")
+        run, "doc_id long, n long, key long, key2 long, bitmap array<long>, tally binary, rare array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,7 +168,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     listed = Window.partitionBy("shingle").orderBy(F.xxhash64("rep"), "rep")
     holders = holders.select("*", F.first("rep").over(listed).alias("first"), F.lead("rep").over(listed).alias("next"))
     holders = materialize(holders.where("rep <> first or next is not null").drop("next"), "holders")
-    sizes = materialize(reps.select(F.col("doc_id").alias("rep"), "n", "bitmap").join(
+    sizes = materialize(reps.select(F.col("doc_id").alias("rep"), "n", "bitmap", "tally").join(
         holders.select("rep").distinct(), "rep", "left_semi"), "bitmaps")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,15 +179,25 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at:at + len(texts)].array,
                                     "set": [s.astype("<u8").tobytes() for s in np.split(shingle, cuts)]})
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1).astype(np.int16) for c in ("tally_a", "tally_b"))
+                both = batch["both"].to_numpy()
+                yield batch.loc[(100 + percent) * (both - np.abs(a - b).sum(1)) >= 2 * percent * both, ["a", "b"]]
+
     def possible(pairs: DataFrame) -> DataFrame:
         """Distinct pairs that neither sizes nor bitmaps rule out: each differing bit is a shingle in one set only."""
         a = sizes.select(F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("bitmap").alias("bits_a"))
         b = sizes.select(F.col("rep").alias("b"), F.col("n").alias("n_b"), F.col("bitmap").alias("bits_b"))
         differing = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(BITMAP_WORDS)), F.lit(0))
         both = F.col("n_a") + F.col("n_b")
-        return pairs.distinct().join(a, "a").join(b, "b").where(
+        near = pairs.distinct().join(a, "a").join(b, "b").where(
             (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & ((100 + percent) * (both - differing) >= 2 * percent * both)).select("a", "b")
+            & ((100 + percent) * (both - differing) >= 2 * percent * both)).select("a", "b", both.alias("both"))
+        # Large sets fill the bitmap; the counts themselves still tell them apart.
+        tally = lambda name: sizes.select(F.col("rep").alias(name), F.col("tally").alias(f"tally_{name}"))
+        return near.join(tally("a"), "a").join(tally("b"), "b").mapInPandas(compare, "a long, b long")
 
     first = materialize(possible(holders.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b"))), "candidates")
     links = members.where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
