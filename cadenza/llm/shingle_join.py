@@ -27,7 +27,7 @@ from cadenza.llm.tables import sum_tables
 from cadenza.llm.wordhash import U64, Words, mix, text_chunks
 from cadenza.operators.persist import materialize
 
-COUNTERS = 1 << 18
+COUNTER_BITS = 21
 BITMAP_WORDS = 8
 GROUP = 256
 
@@ -99,9 +99,9 @@ def _describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """
     def add(batch: pd.DataFrame, table: np.ndarray) -> None:
         for _, texts in text_chunks(batch["text"].tolist()):
-            table += np.bincount((shingle_sets(texts, k)[0] >> U64(46)).astype(np.int64), minlength=COUNTERS)
+            table += np.bincount((shingle_sets(texts, k)[0] >> U64(64 - COUNTER_BITS)).astype(np.int64), minlength=1 << COUNTER_BITS)
 
-    counts = sum_tables(docs.select("text"), add, COUNTERS)
+    counts = sum_tables(docs.select("text"), add, 1 << COUNTER_BITS)
     # Only large differences in frequency matter: steps of powers of two keep the table small and the order stable.
     rank = np.ceil(np.log2(counts + 1)).astype(np.uint8)
 
@@ -117,7 +117,7 @@ def _describe(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 bits = np.bincount(cells, minlength=len(texts) * 64 * BITMAP_WORDS).reshape(len(texts), -1)
                 bitmap = np.packbits((bits & 1).astype(np.uint8), axis=1).view(np.int64)
                 tally = np.minimum(bits, 255).astype(np.uint8)
-                order = np.lexsort((shingle, rank[(shingle >> U64(46)).astype(np.int64)], owner))
+                order = np.lexsort((shingle, rank[(shingle >> U64(64 - COUNTER_BITS)).astype(np.int64)], owner))
                 keep = n - -(-percent * n // 100) + 1
                 ranked = shingle[order].view(np.int64)
                 yield pd.DataFrame({
@@ -162,12 +162,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     members = materialize(usable.select("doc_id", "n", "key", "key2").join(classes, ["key", "key2"]).select(
         "doc_id", "rep"), "classes")
 
-    # Classes that share a rare shingle, each with the one that comes first in a random order.
+    # Classes that share a rare shingle with another.
     reps = usable.join(members.where("doc_id = rep").distinct(), "doc_id", "left_semi").dropDuplicates(["key", "key2"])
-    holders = reps.select(F.col("doc_id").alias("rep"), "n", F.explode("rare").alias("shingle"))
-    listed = Window.partitionBy("shingle").orderBy(F.xxhash64("rep"), "rep")
-    holders = holders.select("*", F.first("rep").over(listed).alias("first"), F.lead("rep").over(listed).alias("next"))
-    holders = materialize(holders.where("rep <> first or next is not null").drop("next"), "holders")
+    holders = reps.select(F.col("doc_id").alias("rep"), "n", F.size("rare").alias("n_rare"), F.explode("rare").alias("shingle"))
+    listed = Window.partitionBy("shingle").orderBy("rep")
+    holders = holders.select("*", F.lag("rep").over(listed).alias("before"), F.lead("rep").over(listed).alias("next"))
+    holders = materialize(holders.where("coalesce(before, next) is not null").drop("before", "next"), "holders")
+    # Each is first compared with the one that has the fewest shingles of its own: the text that the others were
+    # copied from, if there is one, is near to all of them.
+    own = holders.groupBy("rep").agg((F.max("n_rare") - F.count("*")).alias("own"))
+    central = Window.partitionBy("shingle").orderBy("own", F.xxhash64("rep"), "rep")
+    holders = materialize(holders.join(own, "rep").select("shingle", "rep", "n", F.first("rep").over(central).alias("first")), "holders")
     sizes = materialize(reps.select(F.col("doc_id").alias("rep"), "n", "bitmap", "tally").join(
         holders.select("rep").distinct(), "rep", "left_semi"), "bitmaps")
 

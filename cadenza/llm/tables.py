@@ -24,16 +24,18 @@ def sum_tables(df: DataFrame, add: Callable[[pd.DataFrame, np.ndarray], None], s
         parts = table.reshape(-1, _PART)
         used = np.flatnonzero(parts.any(1))
         if len(used):
-            yield pd.DataFrame({"part": used, "counts": list(parts[used])})
+            narrow = parts[used].astype(np.min_scalar_type(int(table.max())))
+            yield pd.DataFrame({"part": used, "width": narrow.itemsize, "counts": [p.tobytes() for p in narrow]})
 
     def total(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = np.zeros(_PART, np.int64)
         for row in rows:
-            out += np.stack(row["counts"]).sum(0)
-        yield pd.DataFrame({"part": [key[0]], "counts": [out]})
+            for width, counts in zip(row["width"], row["counts"], strict=True):
+                out += np.frombuffer(counts, f"<u{width}").astype(np.int64)
+        yield pd.DataFrame({"part": [key[0]], "width": 8, "counts": [out.tobytes()]})
 
-    schema = "part long, counts array<long>"
+    schema = "part long, width int, counts binary"
     table = np.zeros((size // _PART, _PART), np.int64)
     for row in df.mapInPandas(count, schema).groupBy("part").applyInPandas(total, schema).toLocalIterator():
-        table[row.part] = row.counts
+        table[row.part] = np.frombuffer(row.counts, "<i8")
     return table.reshape(-1)
