@@ -21,7 +21,8 @@ def _col(c) -> Column:
 
 def lenient_list(c) -> Column:
     """The text read as a list literal (JSON or single-quoted), else null."""
-    return F.from_json(_col(c), "array<string>", _LENIENT)
+    # The JSON reader ignores what follows a list, so the text must end with it.
+    return F.when(strip_ws(c).endswith("]"), F.from_json(_col(c), "array<string>", _LENIENT))
 
 
 def artist_list(c) -> Column:
@@ -61,13 +62,7 @@ def first_artist_or_raw(c) -> Column:
     quoted scalar -> its value; anything else -> the raw text; null -> null."""
     c = _col(c)
     first = F.get(lenient_list(c), 0)
-    quoted = F.regexp_extract(c, "^\\s*(?:\"(.*)\"|'(.*)')\\s*$", 0)
-    unquoted = F.when(
-        quoted != "",
-        F.coalesce(
-            F.nullif(F.regexp_extract(c, "^\\s*\"(.*)\"\\s*$", 1), F.lit("")),
-            F.nullif(F.regexp_extract(c, "^\\s*'(.*)'\\s*$", 1), F.lit("")),
-            F.lit(""),
-        ),
-    )
+    # One quoted scalar: no unescaped quote of the same kind inside.
+    scalar = r"""(?s)^\s*(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)')\s*$"""
+    unquoted = F.when(c.rlike(scalar), F.concat(F.regexp_extract(c, scalar, 1), F.regexp_extract(c, scalar, 2)))
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(first, unquoted, c))

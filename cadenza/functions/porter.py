@@ -12,12 +12,14 @@ _VOWELS = frozenset("aeiou")
 
 
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    # A run of y alternates, so only its length and what stands before it matter.
+    start = i
+    while start and word[start] == "y":
+        start -= 1
+    if word[start] == "y":
+        return (i - start) % 2 == 0
+    first = word[start] not in _VOWELS
+    return first == ((i - start) % 2 == 0)
 
 
 def _measure(stem: str) -> int:

@@ -12,11 +12,11 @@ map-side and a hot key never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.artists import first_artist_or_raw, main_artist
-from cadenza.functions.text import light_key, lower_trim
+from cadenza.functions.text import light_key, lower_trim, strip_ws
 from cadenza.operators.common import keep_best_per_key
 
 # The decoded part of a registry response: recordings with an optional title
@@ -77,12 +77,18 @@ def lookup_requests(top_pairs: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def well_formed(body: str = "body") -> Column:
+    """Whether a response body is one JSON object with nothing after it."""
+    whole = strip_ws(body).startswith("{") & strip_ws(body).endswith("}")
+    return F.coalesce(whole & F.try_parse_json(body).isNotNull(), F.lit(False))
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One row per dated release candidate of a successful, well-formed response.
 
     Positions are 0-based. Whole repeated log rows count once.
     """
-    ok = responses.where(F.col("status") == 200).select(
+    ok = responses.where((F.col("status") == 200) & well_formed()).select(
         "query", "fetched_at", F.from_json("body", RESPONSE_BODY_SCHEMA).alias("j")
     )
     recs = ok.select("query", "fetched_at", F.posexplode("j.recordings").alias("recording_pos", "rec"))
@@ -111,7 +117,7 @@ def undecodable_audit(responses: DataFrame) -> DataFrame:
     rec_type = F.schema_of_variant(F.try_variant_get(parsed, "$.recordings", "variant"))
     problem = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(parsed.isNull(), F.lit("malformed_json"))
+        .when(~well_formed(), F.lit("malformed_json"))
         .when(rec_type.isNull() | ~F.startswith(rec_type, F.lit("ARRAY")), F.lit("no_recordings"))
     )
     return ok.select(problem.alias("problem")).where(F.col("problem").isNotNull()).groupBy("problem").count()
@@ -193,7 +199,7 @@ def enrich_release_dates(songs: DataFrame, responses: DataFrame, n: int | None =
 def pending_lookups(songs: DataFrame, responses: DataFrame) -> DataFrame:
     """Pairs whose query has no successful, well-formed logged response yet."""
     pairs = lookup_pairs(songs).where(F.col("query").isNotNull()).select("name", "main_artist", "query")
-    good = (F.col("status") == 200) & F.try_parse_json("body").isNotNull()
+    good = (F.col("status") == 200) & well_formed()
     log = responses.groupBy("query").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max_by("status", "fetched_at").alias("last_status"),

@@ -106,10 +106,10 @@ def stratified_sample(songs: DataFrame, n: int = 400, seed: int = 42) -> DataFra
     sizes = pop.groupBy("stratum").agg(F.count(F.lit(1)).alias("size"))
     # Strata are the distinct genres: an aggregated table, ranked in one window.
     q = sizes.withColumn("total", F.sum("size").over(Window.partitionBy()))
-    q = q.withColumn("exact", F.col("size") * F.lit(n) / F.col("total"))
-    q = q.withColumn("base", F.floor("exact").cast("long")).withColumn("frac", F.col("exact") - F.col("base"))
+    # Whole numbers keep equal remainders equal.
+    q = q.withColumn("base", F.expr(f"size * {n}L div total")).withColumn("rest", F.col("size") * F.lit(n) % F.col("total"))
     left = F.lit(n) - F.sum("base").over(Window.partitionBy())
-    order = Window.orderBy(F.col("frac").desc(), F.col("stratum").asc())
+    order = Window.orderBy(F.col("rest").desc(), F.col("stratum").asc())
     q = q.withColumn("extra", (F.row_number().over(order) <= left).cast("long"))
     quotas = q.select("stratum", (F.col("base") + F.col("extra")).alias("quota"), "total")
     w = Window.partitionBy("stratum").orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col("music_id").cast("string"))))

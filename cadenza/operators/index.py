@@ -171,7 +171,7 @@ class SearchIndex:
 
     def write(self, path: str, mode: str = "overwrite") -> None:
         # Postings sorted by term inside files: a search's term filter skips row groups.
-        self.postings.repartitionByRange("term").sortWithinPartitions("term", "music_id").write.mode(mode).parquet(f"{path}/postings")
+        self.postings.repartitionByRange("term", "music_id").sortWithinPartitions("term", "music_id").write.mode(mode).parquet(f"{path}/postings")
         self.doc_lengths.join(self.doc_norms(), "music_id", "left").write.mode(mode).parquet(f"{path}/doc_lengths")
         self.term_stats.write.mode(mode).parquet(f"{path}/term_stats")
 

@@ -6,7 +6,7 @@ are deduplicated by their id. All checks are row-wise column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.artists import lenient_list
@@ -15,13 +15,23 @@ from cadenza.functions.text import strip_ws
 _UNIT_FEATURES = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness"]
 
 
+# Filled by the delimited reader: fields whose text their type cannot hold.
+MALFORMED = "malformed"
+
+
+def _malformed(rows: DataFrame) -> Column:
+    """The start of a reason: malformed fields, where the reader looked for them."""
+    fields = F.col(MALFORMED) if MALFORMED in rows.columns else F.array().cast("array<string>")
+    return F.when(F.size(fields) > 0, F.concat(F.lit("malformed_"), F.array_join(fields, "_")))
+
+
 def song_problems(songs: DataFrame) -> DataFrame:
     """Songs with ``reason``: the first rule the row breaks, or null."""
     unit_bad = F.lit(False)
     for c in _UNIT_FEATURES:
         unit_bad = unit_bad | F.coalesce((F.col(c) < 0) | (F.col(c) > 1), F.lit(False))
     reason = (
-        F.when(F.col("name").isNull() | (strip_ws("name") == ""), "missing_name")
+        _malformed(songs).when(F.col("name").isNull() | (strip_ws("name") == ""), "missing_name")
         .when(F.coalesce((F.col("popularity") < 0) | (F.col("popularity") > 100), F.lit(False)), "popularity_out_of_range")
         .when(F.coalesce((F.col("year") != 0) & ((F.col("year") < 1900) | (F.col("year") > 2030)), F.lit(False)), "year_out_of_range")
         .when(unit_bad, "feature_out_of_range")
@@ -36,7 +46,7 @@ def ingest_songs(songs: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = song_problems(songs)
     bad = checked.where(F.col("reason").isNotNull())
     good = (
-        checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["id"])
+        checked.where(F.col("reason").isNull()).drop("reason", MALFORMED).dropDuplicates(["id"])
         .withColumn("year", F.when(F.col("year") != 0, F.col("year")))
         .withColumn("bad", F.lit(False))
     )
@@ -45,7 +55,7 @@ def ingest_songs(songs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def review_problems(reviews: DataFrame) -> DataFrame:
     reason = (
-        F.when(F.col("album").isNull() | (strip_ws("album") == ""), "missing_album")
+        _malformed(reviews).when(F.col("album").isNull() | (strip_ws("album") == ""), "missing_album")
         .when(F.col("artist").isNull() | (strip_ws("artist") == ""), "missing_artist")
         .when(F.coalesce((F.col("score") < 0) | (F.col("score") > 10), F.lit(False)), "score_out_of_range")
     )
@@ -55,7 +65,7 @@ def review_problems(reviews: DataFrame) -> DataFrame:
 def ingest_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = review_problems(reviews)
     bad = checked.where(F.col("reason").isNotNull())
-    good = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["review_id"])
+    good = checked.where(F.col("reason").isNull()).drop("reason", MALFORMED).dropDuplicates(["review_id"])
     return good, bad
 
 

@@ -8,7 +8,8 @@ the whole derivation, and a lost executor only costs a re-read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.session import scratch_path
 
@@ -27,3 +28,13 @@ def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None,
         df = df.sortWithinPartitions(*sort_by)
     df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder; a damaged one raises."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 from cadenza.operators import assistant, documents, enrichment, evaluation, ingest, linking
 from cadenza.plans import evaluation as evaluation_plans
 from cadenza.plans import linking as linking_plans
+from cadenza.plans import search as search_plans
 from cadenza.plans import warehouse as warehouse_plans
 from cadenza.operators.index import SearchIndex
 from cadenza.sources.delimited import csv_scan, csv_sink
-from cadenza.sources.tables import REVIEWS, SONGS, Catalogue
+from cadenza.sources.tables import ARTISTS, REVIEWS, SONGS, Catalogue
 
 
 def _songs_and_reviews(spark: SparkSession, source: str, fmt: str):
     if fmt == "csv":
         return (
-            csv_scan(spark, f"{source}/songs.csv", SONGS, sep=","),
-            csv_scan(spark, f"{source}/reviews.csv", REVIEWS, sep=";"),
+            csv_scan(spark, f"{source}/songs.csv", SONGS, sep=",", malformed=ingest.MALFORMED),
+            csv_scan(spark, f"{source}/reviews.csv", REVIEWS, sep=";", malformed=ingest.MALFORMED),
         )
     cat = Catalogue(spark, source)
     return cat.songs, cat.reviews
@@ -86,6 +87,13 @@ def run_build_search_index(spark: SparkSession, source: str, out: str) -> None:
     SearchIndex.build(cat.songs, cat.reviews).write(out)
 
 
+def run_search(spark: SparkSession, source: str, out: str) -> None:
+    """Search results of a folder's ``queries`` over the index that ``build_search_index`` stored in ``out``."""
+    queries = Catalogue(spark, source).queries
+    for model in ("bm25", "tfidf"):
+        search_plans.search_stored_index(spark, out, queries, model=model).write.mode("overwrite").parquet(f"{out}/results_{model}")
+
+
 def run_compare_models(spark: SparkSession, source: str, out: str) -> None:
     """Per-query metrics and the per-model summary of the TF-IDF and BM25 runs."""
     setup = evaluation_plans.SearchSetup(spark, source)
@@ -116,8 +124,8 @@ def run_ingest(spark: SparkSession, source: str, out: str, fmt: str = "parquet")
     good_r, bad_r = ingest.ingest_reviews(reviews)
     good_r.write.mode("overwrite").parquet(f"{out}/reviews")
     bad_r.write.mode("overwrite").parquet(f"{out}/reviews_quarantine")
-    if fmt == "parquet":
-        ingest.ingest_artists(Catalogue(spark, source).artists).write.mode("overwrite").parquet(f"{out}/artists")
+    artists = csv_scan(spark, f"{source}/artists.csv", ARTISTS) if fmt == "csv" else Catalogue(spark, source).artists
+    ingest.ingest_artists(artists).write.mode("overwrite").parquet(f"{out}/artists")
 
 
 def run_parse_assistant_filters(spark: SparkSession, source: str, out: str) -> None:
@@ -138,6 +146,7 @@ JOBS = {
     "documents": run_documents,
     "build_warehouse": run_build_warehouse,
     "build_search_index": run_build_search_index,
+    "search": run_search,
     "compare_models": run_compare_models,
     "validate_qrels": run_validate_qrels,
     "ingest": run_ingest,

@@ -74,6 +74,12 @@ def tfidf_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 DEFAULT_FILTER = {"music_popularity": {"gt": 0.7}}
 
 
+def search_stored_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 5, model: str = "bm25") -> DataFrame:
+    """Top ``k`` songs per query from an index that ``SearchIndex.write`` stored; reads no catalogue table."""
+    run = {"bm25": search.bm25_search, "tfidf": search.tfidf_search}[model]
+    return run(index.SearchIndex.read(spark, path), search.query_terms(queries), k)
+
+
 def filtered_search(spark: SparkSession, base: str, spec: dict | None = None, k: int = 5) -> DataFrame:
     from cadenza.operators.filters import measure_filter
 

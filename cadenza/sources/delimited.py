@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.functions.text import strip_ws
+
 _TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _COMMON = {
@@ -34,6 +36,8 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 
 NULL_MARKER = "\\N"
+# Text that looks like the marker is written with one more backslash.
+_MARKER_TEXT, _ESCAPED_MARKER = r"^\\+N$", r"^\\\\+N$"
 
 
 def csv_scan(
@@ -43,13 +47,16 @@ def csv_scan(
     sep: str = ",",
     na_tokens: tuple = (),
     null_marker: str = NULL_MARKER,
+    malformed: str | None = None,
 ) -> DataFrame:
     """Read delimited files with a header into ``schema``.
 
     Header names are stripped of white space and matched to the schema by
     name; values are read as text and cast, so no inference pass runs. Only
     the null marker is null, unless ``na_tokens`` names more null spellings
-    (such as "NA").
+    (such as "NA"). A value that its type cannot hold is read as null;
+    ``malformed`` names a column that then lists the fields concerned, so that
+    ingestion can set such rows aside.
     """
     raw = (
         spark.read.options(**_COMMON)
@@ -62,21 +69,28 @@ def csv_scan(
         .csv(path)
     )
     raw = trim_headers(raw)
-    cols = []
+    cols, broken = [], []
     for field in schema.fields:
         c = F.col(field.name)
         if na_tokens:
             c = F.when(c.isin(list(na_tokens)), F.lit(None)).otherwise(c)
         if isinstance(field.dataType, T.StringType):
-            cols.append(c.alias(field.name))
+            escaped = c.rlike(_ESCAPED_MARKER)
+            cols.append(F.when(escaped, F.substring(c, 2, 1 << 30)).otherwise(c).alias(field.name))
         else:
-            cols.append(c.cast(field.dataType).alias(field.name))
+            value = c.try_cast(field.dataType)
+            cols.append(value.alias(field.name))
+            broken.append(F.when(c.isNotNull() & (strip_ws(c) != "") & value.isNull(), F.lit(field.name)))
+    if malformed:
+        cols.append(F.array_compact(F.array(*broken)).cast("array<string>").alias(malformed))
     return raw.select(*cols)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False, mode: str = "overwrite",
              null_marker: str = NULL_MARKER) -> None:
     """Write UTF-8 delimited files with a header; ``quote_all`` quotes every non-null field."""
+    texts = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    df = df.withColumns({name: F.when(c.rlike(_MARKER_TEXT), F.concat(F.lit("\\"), c)).otherwise(c) for name, c in texts.items()})
     (
         df.write.mode(mode)
         .options(**_COMMON)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import ast
-import json
 import math
 import re
 import unicodedata
@@ -34,47 +32,44 @@ def fold_name(x):
     return None if x is None else fold(x.lower().strip())
 
 
-def artist_list(x):
-    if x is None:
-        return []
-    text = x.strip()
-    try:
-        parsed = ast.literal_eval(text)
-        if isinstance(parsed, list):
-            return [str(e) for e in parsed]
-    except Exception:
-        pass
-    return [text]
+_ITEM = r"""\s*(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|(\d+))\s*"""
 
 
-def main_artist(x):
-    if x is None:
+def quoted_items(text, quotes="\"'"):
+    """The elements of a bracketed list of quoted strings and numbers, or None for any other text."""
+    if not re.fullmatch(rf"(?s)\s*\[(?:{_ITEM}(?:,{_ITEM})*|\s*)\]\s*", text):
         return None
-    try:
-        parsed = json.loads(x)
-        if isinstance(parsed, list) and parsed and isinstance(parsed[0], str):
-            return parsed[0].strip()
-        if not (isinstance(parsed, list) and parsed):
-            return None
-    except Exception:
-        pass
-    if "," in x:
-        return x.split(",")[0].strip()
-    return None
-
-
-def first_artist_or_raw(x):
-    if x is None:
+    found = [m for m in re.finditer(rf"(?s){_ITEM}", text.strip()[1:-1])]
+    if any(m[0].strip()[0] not in quotes for m in found):
+        return None
+    return [re.sub(r"\\(.)", r"\1", next(g for g in m.groups() if g is not None)) for m in found]
+
+
+def credited(text):
+    """Every credited artist of a song."""
+    if text is None:
+        return []
+    items = quoted_items(text)
+    return [text.strip()] if items is None else items
+
+
+def looked_up(text):
+    """The artist a release-date lookup names: the first of a JSON list, else what stands before a comma."""
+    items = quoted_items(text or "", quotes='"')
+    if items:
+        return items[0].strip()
+    return text.partition(",")[0].strip() if text and "," in text else None
+
+
+def leading(text):
+    """The first list element or the one quoted string, else the text as it is."""
+    if text is None:
         return None
-    try:
-        parsed = ast.literal_eval(x)
-    except Exception:
-        return x
-    if isinstance(parsed, list):
-        return str(parsed[0]) if parsed else x
-    if isinstance(parsed, str):
-        return parsed
-    return x
+    items = quoted_items(text)
+    if items is None and text.strip()[:1] in ("'", '"'):
+        items = quoted_items(f"[{text}]")
+        return items[0] if items and len(items) == 1 else text
+    return items[0] if items else text
 
 
 def clean(x):

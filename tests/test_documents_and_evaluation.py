@@ -21,7 +21,7 @@ def _song_reviews(songs, reviews):
     out = {}
     for s in distinct_by(songs, "id"):
         matched = {}
-        for e in ref.artist_list(s["artists"]):
+        for e in ref.credited(s["artists"]):
             for r in by_pair.get((ref.k1(s["album_name"]), ref.k1(e)), []):
                 matched[r["review_id"]] = r
         out[s["id"]] = sorted(matched.values(), key=lambda r: (r["pub_date"], r["review_id"]))
@@ -83,8 +83,8 @@ def test_text_documents(spark, data_dir, sf):
         ordered = linked[s["id"]]
         want = "\n\n".join(f"{x['summary'] or ''}\n\n{x['text'] or ''}" for x in ordered) if ordered else None
         assert r.reviews == want, s["id"]
-        assert r.artist == ", ".join(ref.artist_list(s["artists"]))
-        assert r.release_date == by_key.get((ref.k2(s["name"]), ref.k2(ref.main_artist(s["artists"])))), s["id"]
+        assert r.artist == ", ".join(ref.credited(s["artists"]))
+        assert r.release_date == by_key.get((ref.k2(s["name"]), ref.k2(ref.looked_up(s["artists"])))), s["id"]
 
 
 MEASURES = {"music_popularity", "danceability", "energy", "loudness", "speechiness", "acousticness",
@@ -170,7 +170,7 @@ def test_dim_album(spark, data_dir, sf):
         by_pair.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), []).append(r["score"])
     groups = set()
     for s in songs:
-        lst = ref.artist_list(s["artists"])
+        lst = ref.credited(s["artists"])
         if s["album_name"] is not None and lst:
             groups.add((ref.fold_name(s["album_name"]), ref.fold_name(lst[0])))
     cat = Catalogue(spark, f"{data_dir}/{sf}")

@@ -59,9 +59,26 @@ def test_artist_readings_on_catalogue(spark, data_dir, sf):
     mains = _apply(spark, values, artists.main_artist)
     firsts = _apply(spark, values, artists.first_artist_or_raw)
     for v in values:
-        assert list(lists[v]) == ref.artist_list(v), v
-        assert mains[v] == ref.main_artist(v), v
-        assert firsts[v] == ref.first_artist_or_raw(v), v
+        assert list(lists[v]) == ref.credited(v), v
+        assert mains[v] == ref.looked_up(v), v
+        assert firsts[v] == ref.leading(v), v
+
+
+def test_artist_text_around_lists_and_quotes(spark):
+    expected = {  # all artists, first artist or raw text
+        '["A"] live': (['["A"] live'], '["A"] live'),
+        '"A" & "B"': (['"A" & "B"'], '"A" & "B"'),
+        '"A \\"x\\""': (['"A \\"x\\""'], 'A \\"x\\"'),
+        "'A'": (["'A'"], "A"),
+        '["A", "B"]': (["A", "B"], "A"),
+    }
+    lists, firsts = _apply(spark, list(expected), artists.artist_list), _apply(spark, list(expected), artists.first_artist_or_raw)
+    assert {v: (list(lists[v]), firsts[v]) for v in expected} == expected
+
+
+def test_stemmer_takes_long_runs_of_y():
+    assert stem("y" * 1201)[:-1] == "y" * 1200
+    assert [stem(w) for w in ("syzygy", "toy", "happy", "crying")] == ["syzygi", "toi", "happi", "cry"]
 
 
 def test_artist_reading_examples(spark):

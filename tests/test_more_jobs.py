@@ -55,7 +55,7 @@ def test_top_popular_pairs_and_requests(spark, data_dir, sf):
     songs = rows(data_dir, sf, "songs")
     kept = {}
     for s in songs:
-        ma = ref.main_artist(s["artists"])
+        ma = ref.looked_up(s["artists"])
         key = (ref.k2(s["name"]), ref.k2(ma))
         pop, name = s["popularity"], s["name"]
         order = (pop is None, -(pop or 0), name is None, name or "", ma is None, ma or "")
@@ -79,7 +79,7 @@ def test_combine_songs(spark, data_dir, sf):
     pairs = {(ref.k1(r["album"]), ref.k1(r["artist"])) for r in reviews if ref.k1(r["album"]) and ref.k1(r["artist"])}
     reviewed = set()
     for s in distinct_by(songs, "id"):
-        for e in ref.artist_list(s["artists"]):
+        for e in ref.credited(s["artists"]):
             if (ref.k1(s["album_name"]), ref.k1(e)) in pairs:
                 reviewed.add((s["id"], s["name"], e))
     expected = set()
@@ -87,7 +87,7 @@ def test_combine_songs(spark, data_dir, sf):
         if dname is None or dartist is None:
             continue
         for sid, sname, e in reviewed:
-            sa = ref.first_artist_or_raw(e)
+            sa = ref.leading(e)
             if sname is not None and sa is not None and ref.lower_trim(dname) == ref.lower_trim(sname) and ref.lower_trim(dartist) == ref.lower_trim(sa):
                 expected.add((dname, date, sid, e))
     cat = _cat(spark, data_dir, sf)
@@ -219,7 +219,7 @@ def test_aggregate_reviews_and_profiles(spark, data_dir, sf):
         assert got[k].n_songs == len(ss)
     dups = {}
     for s in distinct_by(songs, "id"):
-        lst = ref.artist_list(s["artists"])
+        lst = ref.credited(s["artists"])
         if s["name"] is not None and s["album_name"] is not None and lst:
             dups.setdefault((ref.fold_name(s["name"]), ref.fold_name(s["album_name"]), ref.fold_name(lst[0])), []).append(s["id"])
     want = {k: sorted(v) for k, v in dups.items() if len(v) >= 2}
@@ -233,7 +233,7 @@ def test_fact_rows(spark, data_dir, sf):
     pairs = {(ref.k1(r["album"]), ref.k1(r["artist"])) for r in reviews if ref.k1(r["album"]) and ref.k1(r["artist"])}
     want = {}
     for s in distinct_by(songs, "id"):
-        for e in ref.artist_list(s["artists"]):
+        for e in ref.credited(s["artists"]):
             if (ref.k1(s["album_name"]), ref.k1(e)) in pairs:
                 want[s["id"]] = (s["popularity"], len(s["lyrics"].split()) if s["lyrics"] else 0)
                 break
@@ -249,7 +249,7 @@ def test_stage_row_counts(spark, data_dir, sf):
 
     songs, reviews, responses = rows(data_dir, sf, "songs"), rows(data_dir, sf, "reviews"), rows(data_dir, sf, "responses")
     pairs = {(ref.k1(r["album"]), ref.k1(r["artist"])) for r in reviews if ref.k1(r["album"]) and ref.k1(r["artist"])}
-    reviewed = {(s["id"], e) for s in distinct_by(songs, "id") for e in ref.artist_list(s["artists"]) if (ref.k1(s["album_name"]), ref.k1(e)) in pairs}
+    reviewed = {(s["id"], e) for s in distinct_by(songs, "id") for e in ref.credited(s["artists"]) if (ref.k1(s["album_name"]), ref.k1(e)) in pairs}
     dates = brute_release_dates(songs, responses, 10000)
     got = {r.stage: r.rows for r in stage_row_counts(spark, f"{data_dir}/{sf}").collect()}
     assert got["songs_raw"] == len(songs)
@@ -269,7 +269,7 @@ def test_artist_catalogue_summary(spark, data_dir, sf):
     per_artist = {}
     albums = {}
     for s in distinct_by(songs, "id"):
-        lst = ref.artist_list(s["artists"])
+        lst = ref.credited(s["artists"])
         if not lst:
             continue
         a = ref.fold_name(lst[0])
@@ -301,7 +301,7 @@ def test_score_popularity_correlation(spark, data_dir, sf):
         if not g or s["popularity"] is None:
             continue
         matched = {}
-        for e in ref.artist_list(s["artists"]):
+        for e in ref.credited(s["artists"]):
             matched.update(by_pair.get((ref.k1(s["album_name"]), ref.k1(e)), {}))
         scores = [x for x in matched.values() if x is not None]
         if scores:

@@ -35,7 +35,7 @@ def test_reviewed_songs(spark, data_dir, sf):
     pairs = review_pairs(reviews)
     expected = set()
     for s in distinct_by(songs, "id"):
-        for e in ref.artist_list(s["artists"]):
+        for e in ref.credited(s["artists"]):
             if (ref.k1(s["album_name"]), ref.k1(e)) in pairs:
                 expected.add((s["id"], e))
     cat = Catalogue(spark, f"{data_dir}/{sf}")
@@ -53,7 +53,7 @@ def _escape(s):
 def brute_release_dates(songs, responses, n=None):
     kept = {}
     for s in songs:
-        ma = ref.main_artist(s["artists"])
+        ma = ref.looked_up(s["artists"])
         key = (ref.k2(s["name"]), ref.k2(ma))
         pop, name = s["popularity"], s["name"]
         order = (pop is None, -(pop or 0), name is None, name or "", ma is None, ma or "")
@@ -112,7 +112,7 @@ def brute_index(songs, reviews):
         pairs_reviews.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), []).append(r)
     postings, dl = {}, {}
     for s in distinct_by(songs, "id"):
-        elems = ref.artist_list(s["artists"])
+        elems = ref.credited(s["artists"])
         matched = {}
         for e in elems:
             for r in pairs_reviews.get((ref.k1(s["album_name"]), ref.k1(e)), []):

@@ -22,7 +22,7 @@ def _cat(spark, data_dir, sf):
 def test_song_artist_pairs(spark, data_dir, sf):
     want = set()
     for s in distinct_by(rows(data_dir, sf, "songs"), "id"):
-        for i, e in enumerate(ref.artist_list(s["artists"])):
+        for i, e in enumerate(ref.credited(s["artists"])):
             want.add((s["id"], i, e, ref.k1(e)))
     got = {tuple(r) for r in linking.song_artist_pairs(_cat(spark, data_dir, sf).songs).collect()}
     assert got == want
@@ -32,7 +32,7 @@ def test_song_artist_pairs(spark, data_dir, sf):
 def test_dim_artist(spark, data_dir, sf):
     names = set()
     for s in rows(data_dir, sf, "songs"):
-        for e in ref.artist_list(s["artists"]):
+        for e in ref.credited(s["artists"]):
             if ref.fold_name(e) != "":
                 names.add(ref.fold_name(e))
     best = {}
