@@ -35,7 +35,7 @@ def fold_name(x):
 _ITEM = r"""\s*(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|(\d+))\s*"""
 
 
-def quoted_items(text, quotes="\"'"):
+def quoted_items(text, quotes="\"'0123456789"):
     """The elements of a bracketed list of quoted strings and numbers, or None for any other text."""
     if not re.fullmatch(rf"(?s)\s*\[(?:{_ITEM}(?:,{_ITEM})*|\s*)\]\s*", text):
         return None
