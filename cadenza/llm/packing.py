@@ -66,7 +66,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_lengt
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, at = encoder(path), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.iloc[i:i + 500] for b in batches for i in range(0, len(b), 500)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
                 ids = encode(text) + end
