@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
@@ -30,6 +30,13 @@ from cadenza.operators.skew import salted_join
 FIELD_WEIGHTS = {"title": 5, "artist": 4, "lyrics": 3, "reviews": 2, "genre": 2}
 INDEXED_FIELDS = ["title", "artist", "lyrics", "reviews", "genre"]
 
+# Written postings are ordered by a hash bucket of the term, which lets a search skip what it does not ask for.
+BUCKET, TERM_BUCKETS = "term_bucket", 1024
+
+
+def term_bucket(term: str) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
 
 def analyze_fields(text_docs: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:
     """Five rows per document: (music_id, field, terms) with A(field) in text order."""
@@ -144,11 +151,11 @@ class SearchIndex:
     def build(cls, songs: DataFrame, reviews: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER,
               weights: dict | None = None, materialized: bool = True):
         """Build the index. With ``materialized`` the postings are written once,
-        sorted by term, below the checkpoint folder, and the statistics are
+        sorted by term bucket, below the checkpoint folder, and the statistics are
         derived from that table."""
         postings = build_postings(songs, reviews, analyzer, weights)
         if materialized:
-            postings = materialize(postings, "postings", sort_by=["term"])
+            postings = materialize(postings.withColumn(BUCKET, term_bucket("term")), "postings", sort_by=[BUCKET, "term"])
         n_docs = linking.distinct_songs(songs.select("id")).agg(F.count(F.lit(1)).alias("n_docs"))
         stats = corpus_term_stats(postings, n_docs)
         return cls(postings, document_lengths(songs, postings), stats)
@@ -170,8 +177,9 @@ class SearchIndex:
         )
 
     def write(self, path: str, mode: str = "overwrite") -> None:
-        # Postings sorted by term inside files: a search's term filter skips row groups.
-        self.postings.repartitionByRange("term", "music_id").sortWithinPartitions("term", "music_id").write.mode(mode).parquet(f"{path}/postings")
+        # Sorted by bucket inside files: a search's bucket filter skips row groups.
+        order = [BUCKET, "term", "music_id"]
+        self.postings.withColumn(BUCKET, term_bucket("term")).repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).parquet(f"{path}/postings")
         self.doc_lengths.join(self.doc_norms(), "music_id", "left").write.mode(mode).parquet(f"{path}/doc_lengths")
         self.term_stats.write.mode(mode).parquet(f"{path}/term_stats")
 

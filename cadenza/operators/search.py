@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
-from cadenza.operators.index import SearchIndex
+from cadenza.operators.index import BUCKET, SearchIndex, term_bucket
+from cadenza.operators.persist import materialize
+from cadenza.operators.skew import salted_join
+
+CANDIDATE_PARTS = 64
 
 
 def query_terms(queries: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, id_col: str = "query_id", text_col: str = "text") -> DataFrame:
@@ -25,79 +29,58 @@ def query_terms(queries: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, id_co
     )
 
 
-def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
-    return F.broadcast(df) if bounded else df
-
-
-def query_postings(index: SearchIndex, qterms: DataFrame, bounded_queries: bool) -> DataFrame:
-    """Postings of the query terms only.
+def query_hits(index: SearchIndex, qterms: DataFrame) -> DataFrame:
+    """(the columns of ``qterms``, df, both idf, music_id, tf): each posting of a query term, once per query with that term.
 
-    For a bounded query set the distinct terms are collected (a fixed, small
-    list) and pushed into the postings scan as an IN filter, so a stored
-    index sorted by term skips the row groups holding no query term.
+    The terms stay distributed, so any number of queries can be asked. Of a stored index only the term
+    buckets that hold a query term are read. A common term's postings are joined in several tasks, by its
+    document frequency.
     """
-    if not bounded_queries:
-        return index.postings
-    terms = [r.term for r in qterms.select("term").distinct().collect()]
-    return index.postings.where(F.col("term").isin(terms))
+    wanted = materialize(qterms.join(index.term_stats.drop("cf"), "term"), "query-terms")
+    postings = index.postings
+    if BUCKET in postings.columns:
+        # At most TERM_BUCKETS numbers, however many terms there are.
+        buckets = wanted.select(term_bucket("term").alias(BUCKET)).distinct().collect()
+        postings = postings.where(F.col(BUCKET).isin([r[BUCKET] for r in buckets]))
+    counts = wanted.select("term", "df").distinct()
+    return salted_join(postings.select("term", "music_id", "tf"), wanted, ["term"], "music_id", counts=counts.withColumnRenamed("df", "_rows"))
 
 
-def boolean_or(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", bounded_queries: bool = True) -> DataFrame:
+def boolean_or(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id") -> DataFrame:
     """Documents holding at least one query term, with the number of distinct terms matched."""
-    hits = query_postings(index, qterms, bounded_queries).select("term", "music_id").join(
-        _maybe_broadcast(qterms.select(id_col, "term"), bounded_queries), "term"
-    )
-    return hits.groupBy(id_col, "music_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
+    return query_hits(index, qterms).groupBy(id_col, "music_id").agg(F.count(F.lit(1)).cast("int").alias("matched"))
 
 
-def boolean_and(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", bounded_queries: bool = True) -> DataFrame:
+def boolean_and(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id") -> DataFrame:
     """Documents holding every distinct query term; a term absent from the index empties the query."""
     needed = qterms.groupBy(id_col).agg(F.count(F.lit(1)).cast("int").alias("needed"))
-    matched = boolean_or(index, qterms, id_col, bounded_queries)
-    return matched.join(_maybe_broadcast(needed, bounded_queries), id_col).where(
+    return boolean_or(index, qterms, id_col).join(needed, id_col).where(
         F.col("matched") == F.col("needed")
     ).select(id_col, "music_id")
 
 
-def bm25_scores(
-    index: SearchIndex,
-    qterms: DataFrame,
-    id_col: str = "query_id",
-    k1: float = 1.2,
-    b: float = 0.75,
-    bounded_queries: bool = True,
-) -> DataFrame:
+def bm25_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 score of every document holding at least one query term, over distinct query terms."""
-    q = qterms.select(id_col, "term")
-    q_stats = index.term_stats.select("term", "idf_bm25").join(q.select("term").distinct(), "term")
-    hits = (
-        query_postings(index, qterms, bounded_queries).select("term", "music_id", "tf")
-        .join(_maybe_broadcast(q, bounded_queries), "term")
-        .join(_maybe_broadcast(q_stats, bounded_queries), "term")
-        .join(index.doc_lengths.select("music_id", "dl", "avgdl"), "music_id")
-    )
+    hits = query_hits(index, qterms).join(index.doc_lengths.select("music_id", "dl", "avgdl"), "music_id")
     tf = F.col("tf").cast("double")
     norm = tf + k1 * (1 - b + b * F.col("dl") / F.col("avgdl"))
     contribution = F.col("idf_bm25") * tf * (k1 + 1) / norm
     return hits.groupBy(id_col, "music_id").agg(F.sum(contribution).alias("score"))
 
 
-def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", bounded_queries: bool = True) -> DataFrame:
+def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id") -> DataFrame:
     """Cosine of the unit query vector (qtf x idf_tfidf over indexed terms) with each document vector.
 
     Document weights are tf x idf / norm, with the norm stored per document
     at index build, so only the query terms' postings are read.
     """
-    idf = index.term_stats.select("term", "idf_tfidf")
-    qv = qterms.join(idf, "term").withColumn("raw", F.col("qtf") * F.col("idf_tfidf"))
-    qv = qv.withColumn("wq", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col))))
-    hits = (
-        query_postings(index, qterms, bounded_queries).select("term", "music_id", "tf")
-        .join(_maybe_broadcast(qv.select(id_col, "term", "wq", "idf_tfidf"), bounded_queries), "term")
-        .join(index.doc_norms(), "music_id")
-    )
+    raw = F.col("qtf") * F.col("idf_tfidf")
+    norms = qterms.join(index.term_stats.select("term", "idf_tfidf"), "term").groupBy(id_col).agg(
+        F.sqrt(F.sum(raw * raw)).alias("query_norm"))
+    hits = query_hits(index, qterms).join(index.doc_norms(), "music_id")
     weight = F.col("tf") * F.col("idf_tfidf") / F.col("tfidf_norm")
-    return hits.groupBy(id_col, "music_id").agg(F.sum(F.col("wq") * weight).alias("score"))
+    dots = hits.groupBy(id_col, "music_id").agg(F.sum(raw * weight).alias("dot"))
+    return dots.join(norms, id_col).select(id_col, "music_id", (F.col("dot") / F.col("query_norm")).alias("score"))
 
 
 def top_k(scores: DataFrame, k, id_col: str = "query_id", positive_only: bool = False, digits: int | None = 6) -> DataFrame:
@@ -107,10 +90,13 @@ def top_k(scores: DataFrame, k, id_col: str = "query_id", positive_only: bool =
     """
     if positive_only:
         scores = scores.where(F.col("score") > 0)
-    order = F.col("score") if digits is None else F.round("score", digits)
-    w = Window.partitionBy(id_col).orderBy(order.desc(), F.col("music_id").asc())
-    ranked = scores.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = (F.col("score") if digits is None else F.round("score", digits)).desc(), F.col("music_id").asc()
     limit = F.lit(k) if isinstance(k, int) else F.col(k)
+    if not isinstance(k, int):
+        # Spark cuts each task's rows to a constant k by itself; with a column, parts of a query's candidates are cut first.
+        part = Window.partitionBy(id_col, F.pmod(F.xxhash64("music_id"), F.lit(CANDIDATE_PARTS))).orderBy(*order)
+        scores = scores.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= limit)
+    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy(id_col).orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= limit)
 
 

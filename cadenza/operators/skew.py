@@ -21,17 +21,21 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     rows_per_task: int = 100_000,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` on ``keys`` with hot keys split over several tasks.
 
     ``spread_by`` is a column of ``large`` whose hash places a row in one of
     its key's buckets. ``how`` is "inner" or "left" (keeping ``large``).
+    ``counts`` (keys, ``_rows``) saves the counting where the rows per key of
+    ``large`` are known; it must hold every key of ``small``.
     """
-    counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    if counts is None:
+        counts = large.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     buckets = counts.select(
         *keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_task))).cast("int").alias("_buckets")
     )
-    large_s = large.join(buckets, keys, "left").withColumn(
+    large_s = large.join(buckets, keys, how).withColumn(
         "_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.coalesce(F.col("_buckets"), F.lit(1))).cast("int")
     ).drop("_buckets")
     small_s = small.join(buckets, keys).withColumn(
