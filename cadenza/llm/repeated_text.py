@@ -4,8 +4,10 @@ The order of suffixes is induced from that of a few. In every window of ``LENGTH
 ``GRAM``-byte string with the least hash is its anchor, so equal windows have equal anchors at equal places.
 Only the suffixes at anchors, about one in 35, are sorted over the whole corpus; Spark's spilling
 shuffle is the external sort. Windows around one anchor form a run that is named by its text. A run with a
-known name is repeated as a whole; only where runs share an anchor but not the name does the order go on to
-their single windows. Texts are never held together, so a corpus may be far larger than memory.
+known name is repeated as a whole; only where runs share an anchor but not the name does the order go on, first
+to cells of ``CELL`` neighbouring windows, keyed by the bytes all of them share, then within mixed cells to
+single windows, told apart by the few bytes around. Texts are never held together, so a corpus may be far
+larger than memory.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from cadenza.llm.wordhash import U64, mix, prefix_hashes, span_hashes, text_chun
 from cadenza.operators.persist import materialize
 
 LENGTH, GRAM = 100, 32
+CELL = 8  # windows of a cell; the bytes that one window has beside the shared ones, and its place, fill one long
+_SHARED = LENGTH - CELL + 1
 _PLACES = LENGTH - GRAM + 1
 _PLACE_BITS = U64(31)
 
@@ -55,7 +59,45 @@ def anchored_runs(texts: list[bytes]) -> pd.DataFrame:
     begin, place = window[first], anchor[first]
     name = mix(span_hashes(prefix, begin, window[last] + LENGTH) + (place - begin).astype(U64))
     return pd.DataFrame({"text": text[first], "start": begin - starts[text[first]], "windows": last - first + 1,
-                         "anchor": hashes[place].view(np.int64), "name": name.view(np.int64)})
+                         "offset": place - begin, "anchor": hashes[place].view(np.int64), "name": name.view(np.int64)})
+
+
+def window_cells(texts: list[bytes], text: np.ndarray, start: np.ndarray, offset: np.ndarray, windows: np.ndarray) -> pd.DataFrame:
+    """The cells of the given runs: text number, start of the first window, number of windows, key and bytes around.
+
+    Windows whose anchor stands ``g * CELL`` to ``g * CELL + CELL - 1`` bytes after their start are in cell ``g``, and
+    all have the same ``_SHARED`` bytes, which with ``g`` are the key. ``left`` and ``right`` hold the bytes beside these
+    that the cell's windows reach, the nearest one lowest; above them, ``left`` has the first window's number of
+    bytes to the left and the number of windows.
+    """
+    data = np.frombuffer(b"".join(texts) + b"\n" * CELL, np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    base = (np.cumsum(lengths) - lengths)[text]
+    lowest = (offset - windows + 1) // CELL
+    count = offset // CELL - lowest + 1
+    run = np.repeat(np.arange(len(text)), count)
+    cell = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + lowest[run]
+    most = np.minimum(offset[run] - cell * CELL, CELL - 1)  # bytes to the left in the first window and in the last
+    least = np.maximum((offset - windows + 1)[run] - cell * CELL, 0)
+    core = (base + start + offset)[run] - cell * CELL
+    key = mix(span_hashes(prefix_hashes(data), core, core + _SHARED) + cell.astype(U64))
+    left, right = (most << 3 | most - least) << 56, np.zeros(len(run), np.int64)
+    for i in range(CELL - 1):
+        left |= np.where(i < most, data[core - 1 - i], 0).astype(np.int64) << 8 * i
+        right |= np.where(i < CELL - 1 - least, data[np.minimum(core + _SHARED + i, len(data) - 1)], 0).astype(np.int64) << 8 * i
+    return pd.DataFrame({"text": text[run], "start": core - most - base[run], "windows": most - least + 1,
+                         "key": key.view(np.int64), "left": left, "right": right})
+
+
+def _known_or_mixed(found: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Rows whose ``key`` occurs with other names too, or earlier with the same names (``known``)."""
+    ordered = Window.partitionBy(key).orderBy(*names, F.col("doc_id").asc_nulls_last(), "row", "at")
+    group = Window.partitionBy(key)
+    known, mixed = F.lit(True), F.lit(False)
+    for name in names:
+        known &= F.coalesce(F.lag(name).over(ordered) == F.col(name), F.lit(False))
+        mixed |= F.min(name).over(group) != F.max(name).over(group)
+    return found.withColumns({"known": known, "mixed": mixed}).where("known or mixed").drop("mixed")
 
 
 def _cover(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -81,35 +123,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for at, texts in text_chunks(batch["text"].tolist()):
                 found = anchored_runs(texts)
                 own = batch.iloc[at + found["text"].to_numpy()]
-                yield pd.DataFrame({"anchor": found["anchor"], "name": found["name"], "doc_id": own["doc_id"].array,
-                                    "row": own["row"].array, "at": found["start"] * 128 + found["windows"]})
+                yield pd.DataFrame({"anchor": found["anchor"], "name": found["name"], "doc_id": own["doc_id"].array, "row": own["row"].array,
+                                    "at": found["start"] * (1 << 14) + found["offset"] * 128 + found["windows"]})
 
     anchors = rows.mapInPandas(runs, "anchor long, name long, doc_id long, row long, at long")
-    place = [F.col("doc_id").asc_nulls_last(), "row", "at"]
-    ordered = Window.partitionBy("anchor").orderBy("name", *place)
-    group = Window.partitionBy("anchor")
-    known = F.coalesce(F.lag("name").over(ordered) == F.col("name"), F.lit(False))
-    shared = anchors.select("doc_id", "row", "at", known.alias("known"), (F.min("name").over(group) != F.max("name").over(group)).alias("mixed"))
-    shared = materialize(shared.where("known or mixed"), "repeated-runs")
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    shared = materialize(_known_or_mixed(anchors, "anchor", ["name"]).drop("anchor", "name"), "repeated-runs")
+
+    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                data = np.frombuffer(row.text.encode("utf-8", "surrogatepass"), np.uint8)
-                at = np.asarray(row.runs)
-                start, n = at >> 7, at & 127
-                start = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                yield pd.DataFrame({"window": span_hashes(prefix_hashes(data), start, start + LENGTH).view(np.int64),
-                                    "doc_id": pd.array([row.doc_id] * len(start), "Int64") if pd.notna(row.doc_id) else None,
-                                    "row": row.row, "start": start})
+            for at, texts in text_chunks(batch["text"].tolist()):
+                part = batch.iloc[at:at + len(texts)]
+                run = np.concatenate(part["runs"].tolist())
+                found = window_cells(texts, np.repeat(np.arange(len(texts)), part["runs"].map(len)), run >> 14, run >> 7 & 127, run & 127)
+                own = part.iloc[found["text"].to_numpy()]
+                yield pd.DataFrame({"key": found["key"], "left": found["left"], "right": found["right"], "doc_id": own["doc_id"].array,
+                                    "row": own["row"].array, "at": found["start"] * 128 + found["windows"]})
 
     open_runs = shared.where("not known").groupBy("row").agg(F.collect_list("at").alias("runs"))
-    single = materialize(rows.join(open_runs, "row").mapInPandas(
-        windows, "window long, doc_id long, row long, start long"), "windows")
-    here = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row", "start")
-    first = single.groupBy("window").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = single.join(first, "window").where(here != F.col("first")).select("row", (F.col("start") * 128 + 1).alias("at"))
-    repeats = shared.where("known").select("row", "at").union(again).groupBy("row").agg(F.collect_list("at").alias("runs"))
+    parts = rows.join(open_runs, "row").select("doc_id", "row", "text", "runs").mapInPandas(
+        cells, "key long, left long, right long, doc_id long, row long, at long")
+    parts = materialize(_known_or_mixed(parts, "key", ["left", "right"]), "repeated-cells")
+    # A window with n bytes to the left of the shared ones has CELL - 1 - n to their right.
+    single = parts.where("not known").selectExpr(
+        "key", "left", "right", "doc_id", "row", "shiftright(at, 7) as start", "shiftright(left, 59) as most",
+        "explode(sequence(0, cast(at & 127 as int) - 1)) as i").selectExpr("*", "cast(most as int) - i as n").selectExpr(
+        "key", "doc_id", "row", "start + i as start",
+        f"left & (shiftleft(1L, 8 * n) - 1) | shiftleft(right & (shiftleft(1L, 8 * ({CELL - 1} - n)) - 1), 8 * n)"
+        " | shiftleft(cast(n as long), 56) as around")
+    earlier = F.lag("row").over(Window.partitionBy("key", "around").orderBy(F.col("doc_id").asc_nulls_last(), "row", "start"))
+    again = single.withColumn("earlier", earlier).where("earlier is not null").selectExpr("row", "shiftleft(start, 7) | 1 as at")
+    repeats = shared.where("known").selectExpr("row", "shiftleft(shiftright(at, 14), 7) | at & 127 as at").union(
+        parts.where("known").select("row", "at")).union(again).groupBy("row").agg(F.collect_list("at").alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
