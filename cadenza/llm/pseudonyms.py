@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+BLOCK = 512
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
@@ -50,19 +51,27 @@ class Permutation:
 
 
 def permute_characters(text: str, permute: Permutation, kind: str, hexadecimal: bool = False) -> str:
-    """Replace ASCII digits and letters within their kind; all other characters stay."""
+    """Replace ASCII digits and letters within their kind; all other characters stay.
+
+    Long texts are permuted in blocks, each in its own way for every beginning before it, so that
+    the time grows with the length only and different texts still never meet.
+    """
     alphabets = [DIGITS, LOWER, UPPER]
     if hexadecimal:
         alphabets = [DIGITS + (UPPER if text.upper() == text else LOWER)[:6]]
     places = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a]
-    value, size = 0, 1
-    for i, a in places:
-        value, size = value * len(a) + a.index(text[i]), size * len(a)
-    value = permute(value, size, kind)
     out = list(text)
-    for i, a in reversed(places):
-        value, at = divmod(value, len(a))
-        out[i] = a[at]
+    for first in range(0, len(places), BLOCK):
+        block = places[first:first + BLOCK]
+        value, size = 0, 1
+        for i, a in block:
+            value, size = value * len(a) + a.index(text[i]), size * len(a)
+        new = permute(value, size, kind)
+        for i, a in reversed(block):
+            new, at = divmod(new, len(a))
+            out[i] = a[at]
+        if first + BLOCK < len(places):
+            kind = hashlib.blake2b(b"%s:%x" % (kind.encode(), value)).hexdigest()
     return "".join(out)
 
 
@@ -135,19 +144,22 @@ def _secret(found: str, permute: Permutation) -> str:
 # What each kind looks like, in the order in which they are tried at a place. A kind's function
 # returns None for a value that fails its check; the value is then left as it is.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "secret": (r"(?<=[\"'=: ])(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|gho|xox[abp])[-_][0-9A-Za-z_-]{16,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])", _secret),
+    "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|gho|xox[abp])[-_][0-9A-Za-z_-]{16,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])", _secret),
     "iban": (r"(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)", _iban),
     "ip": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _ip),
-    "date": (r"(?<![\w./-])(?:\d{4}[-/.]\d{1,2}[-/.]\d{1,2}|\d{1,2}[-/.]\d{1,2}[-/.]\d{4})(?![\w/-]|\.\d)", _date),
+    "date": (r"(?<![\w./-])(?:\d{4}[-/.]\d{1,2}[-/.]\d{1,2}|\d{1,2}[-/.]\d{1,2}[-/.]\d{4})(?:(?=[Tt]\d\d|Z\b)|(?![\w/-]|\.\d))", _date),
     "number": (r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w|\.\d)", _card),
     "phone": (r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
               r"|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{3}-\d{2}-\d{4})(?!\w|\.\d)",
               lambda found, permute: permute_characters(found, permute, "phone")),
 }
 _NUMBERS = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()), re.ASCII)
-_DIGIT = re.compile("[0-9]")
+_DIGIT_OR_KEY = re.compile("[0-9]|AKIA|(?:[sp]k|gh[po]|xox[abp])[-_]")
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[0-9A-Za-z-]{1,63}\.)+[A-Za-z]{2,24}(?![\w-])")
-_ASSIGNED = re.compile(r"(?i)(?<![a-z])(password|passwd|secret|token|api[_-]?key|access[_-]?key)(\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"']{8,512})")
+# A quoted value ends at its closing quote, any other at white space or at a quote that is not within a word.
+_ASSIGNED = re.compile(
+    r"(?i)((?:password|passwd|secret|token|api[_-]?key|access[_-]?key)(?:\\?[\"'])?\s{0,3}[=:]\s{0,3})"
+    r"(?:(\\?[\"'])((?:(?!\2)(?:\\.|[^\\\r\n])){8,}+)(?=\2)|([\"']?)((?:[^\s\"']|(?<=\w)[\"'](?=\w)){8,}+))")
 
 
 def replace_private(text: str, permute: Permutation) -> tuple[str, int]:
@@ -164,14 +176,15 @@ def replace_private(text: str, permute: Permutation) -> tuple[str, int]:
         held: list[str] = []
 
         def hold(m: re.Match) -> str:
-            held.append(put(m[3], _secret(m[3], permute)))
-            return m[1] + m[2] + "\udfff"
+            value = m[3] or m[5]
+            held.append(put(value, _secret(value, permute)))
+            return m[1] + (m[2] or m[4] or "") + "\udfff"
         text = _ASSIGNED.sub(hold, text)
     else:
         held = []
     if "@" in text:
         text = _EMAIL.sub(lambda m: put(m[0], _email(m[0], permute)), text)
-    if _DIGIT.search(text):
+    if _DIGIT_OR_KEY.search(text):
         text = _NUMBERS.sub(lambda m: put(m[0], next(KINDS[k][1](m[k], permute) for k in KINDS if m[k])), text)
     if held:
         values = iter(held)
