@@ -2,7 +2,8 @@
 
 Such a tokenizer never merges across the space before a word, so a text's ids are those of its
 words in a row. Each worker lets the library merge a word once and looks it up afterwards, which is
-several times faster than encoding every text from the start.
+several times faster than encoding every text from the start. The file's added tokens, such as an
+end-of-text mark, have ids of their own, and texts are split at them first.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, holding the ids of words seen lately.
 
-    Strings that stand for special tokens are ordinary text here.
+    The ids are those of the library's ``encode`` without the special tokens that it would put around a text.
     """
 
     def __init__(self, path: str):
@@ -38,6 +39,14 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
             raise ValueError(f"{path} is not a byte-level tokenizer")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.whole = tokenizer.encode
+        added = tokenizer.get_added_tokens_decoder()
+        self.added = {t.content: i.to_bytes(4, "little") for i, t in added.items()}
+        self.split_added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})").split
+        # Tokens that take in white space or need a word's end are left to the library.
+        self.plain = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
         self.merge = tokenizer.model.tokenize
         # The split pattern that byte-level tokenizers share.
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
@@ -67,6 +76,14 @@ class TextEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            if not self.plain:
+                return np.array(self.whole(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return b"".join([self.added.get(part) or self.ordinary(part) for part in self.split_added(text) if part])
+        return self.ordinary(text)
+
+    def ordinary(self, text: str) -> bytes:
+        """The ids of a text that is not empty and holds no added token."""
         if _RUN.search(text):  # a run of white space is split otherwise than word by word
             return b"".join([self.chunk(c) for c in _CHUNK.findall(text)])
         first, *rest = text.split(" ")
