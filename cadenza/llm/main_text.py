@@ -26,6 +26,8 @@ FURNITURE = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
+# Of these, the names whose elements often hold articles of their own beside the page's.
+OTHER_ARTICLES = {"comment", "comments", "disqus", "related", "replies"}
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "head", "header", "dialog", "iframe", "object"}
 CONTENT_TAGS = {"article", "main"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
@@ -36,6 +38,45 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
 DEFAULT_WORD, DEFAULT_TAG, LIMIT = 1.0, -0.5, 6.0
 
 
+def _end(stack: list[tuple], name: str) -> None:
+    """Close the innermost open element of that name and all within it."""
+    depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+    if depth is not None:
+        del stack[depth:]
+
+
+def _end_left_out(stack: list[tuple], name: str) -> None:
+    """Close the element before an opening tag that ends it."""
+    if name in SELF_CLOSING and stack:
+        depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 6), -1) if stack[i][0] == name), None)
+        if depth is not None and all(t[0] in INLINE for t in stack[depth + 1:]):
+            del stack[depth:]
+
+
+def around_articles(page: str) -> tuple[set[int], set[int]]:
+    """Where the elements start that are or hold an ``article`` or ``main``, and those with the first of each."""
+    every, first, seen = set(), set(), set()
+    stack: list[tuple[str, int]] = []
+    for m in _TOKEN.finditer(page):
+        name = (m[3] or "").lower()
+        if not name:
+            continue
+        if m[2]:
+            _end(stack, name)
+            continue
+        _end_left_out(stack, name)
+        if name in VOID or (m[4] or "").endswith("/"):
+            continue
+        stack.append((name, m.start()))
+        if name in CONTENT_TAGS and not any(t in FURNITURE_TAGS for t, _ in stack):
+            own = {at for _, at in stack}
+            every |= own
+            if name not in seen:
+                seen.add(name)
+                first |= own
+    return every, first
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """(kind, value, inside the article) for each piece of a page.
 
@@ -43,7 +84,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     preceded by a ``where`` piece that names its surroundings whenever these change.
     """
     stack: list[tuple[str, bool, bool]] = []  # tag, within furniture, within an article
-    where = ""
+    where, articles = "", None
     for m in _TOKEN.finditer(page):
         piece, name = m[0], (m[3] or "").lower()
         if not name:
@@ -64,18 +105,16 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
             yield "text", " ", article
         if m[2]:
             yield "tag", name, article
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            _end(stack, name)
             continue
-        if name in SELF_CLOSING and stack:
-            depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 6), -1)
-                          if stack[i][0] == name), None)
-            if depth is not None and all(t in INLINE for t, _, _ in stack[depth + 1:]):
-                del stack[depth:]
+        _end_left_out(stack, name)
         furniture, article = stack[-1][1:] if stack else (False, False)
-        words = set(re.split(r"[\s_-]+", " ".join(filter(None, sum(_NAMES.findall(m[4] or ""), ()))).lower()))
-        marked = name in FURNITURE_TAGS and not (name == "header" and article) or bool(words & FURNITURE) and name not in {"body", "html"}
+        marked = name in FURNITURE_TAGS and not (name == "header" and article)
+        names = FURNITURE.intersection(" ".join(filter(None, sum(_NAMES.findall(m[4] or ""), ()))).lower().split())
+        if names and not marked and not furniture and name not in {"body", "html"}:
+            # A page's article is never furniture, whatever it or an element around it is called.
+            articles = articles or around_articles(page)
+            marked = m.start() not in articles[bool(names & OTHER_ARTICLES)]
         if name not in VOID and not (m[4] or "").endswith("/"):
             stack.append((name, furniture or marked, article or name in CONTENT_TAGS and not furniture))
         yield "tag", name, article
