@@ -2,8 +2,11 @@
 
 Two generative models of hashed word n-grams are counted: one of documents labelled good
 (the target) and one of the whole corpus (raw text). The log ratio of a document's likelihood
-under the two is its importance weight. Adding Gumbel noise and keeping the k largest sums
-draws k documents without replacement in proportion to their weights.
+under the two is its importance weight. Adding Gumbel noise to whole documents' weights and keeping
+the k largest sums draws k documents without replacement in proportion to their likelihood ratios.
+
+By default documents are ranked by their weight per feature instead, with very little noise. That is
+nearly a fixed cut: whole weights grow with length, so a draw by them favours long texts over good ones.
 """
 
 from __future__ import annotations
@@ -89,7 +92,8 @@ def calibrate(weight: np.ndarray, good: np.ndarray) -> float:
     return float((cuts[best] + cuts[best - 1]) / 2) if best else float(cuts[0]) - 1.0
 
 
-def weigh(texts: list[str | None], ids: np.ndarray, ratio: np.ndarray, noise: float, seed: int) -> pd.DataFrame:
+def weigh(texts: list[str | None], ids: np.ndarray, ratio: np.ndarray, noise: float, seed: int,
+          by_total: bool = False) -> pd.DataFrame:
     """Features, mean log ratio and noisy draw of each text."""
     out = []
     for at, held in text_chunks(texts):
@@ -99,20 +103,23 @@ def weigh(texts: list[str | None], ids: np.ndarray, ratio: np.ndarray, noise: fl
         content = np.bincount(text, bucket, n).astype(U64) * U64(BUCKETS) + features.astype(U64)
         key = mix(mix(content + U64(seed)) ^ ids[at:at + n].astype(np.int64).view(U64))
         uniform = ((key >> U64(11)).astype(float) + 0.5) / 2.0 ** 53
-        # The noise is that of a whole document's weight, spread over its features.
+        # The noise is that of a whole document's weight, spread over its features like the weight.
         draw = weight - noise * np.log(-np.log(uniform)) / (features + PRIOR_FEATURES)
+        if by_total:
+            draw *= features + PRIOR_FEATURES
         out.append(pd.DataFrame({"n_features": features, "log_weight": weight, "draw": draw}))
     return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=["n_features", "log_weight", "draw"], dtype=float)
 
 
 def importance_sample(docs: DataFrame, labels: DataFrame, k: int | None = None, training_rows: int = 20_000,
-                      noise: float = 0.1, seed: int = 11) -> DataFrame:
+                      noise: float = 0.1, seed: int = 11, by_total: bool = False) -> DataFrame:
     """``docs`` with ``n_features``, ``log_weight`` (importance per feature), ``draw`` and ``kept``.
 
     ``labels`` has (doc_id, quality 0/1); at most ``training_rows`` of them, chosen by a hash of
     the id, are used: two thirds form the target model, the others calibrate. The raw model counts all of ``docs``. ``k`` is how many rows to
     draw; by default as many as weigh more than the point that best separates labelled rows.
-    ``noise`` scales the Gumbel noise. It is a hash of the row, so reruns and retried tasks agree
+    ``noise`` scales the Gumbel noise; the default moves only rows very close to the cut. With ``by_total`` and
+    a noise of 1, rows are drawn in proportion to their whole likelihood ratios. The noise is a hash of the row, so reruns and retried tasks agree
     and equal rows share their fate. Texts that are null or hold no word are rejected. Without
     labelled rows of both kinds and without ``k``, all rows with a word are kept. Columns of ``docs``
     that have the name of a new one are replaced.
@@ -128,7 +135,7 @@ def importance_sample(docs: DataFrame, labels: DataFrame, k: int | None = None,
 
     @F.pandas_udf("n_features long, log_weight double, draw double")
     def weighed(ids: pd.Series, text: pd.Series) -> pd.DataFrame:
-        return weigh(text.tolist(), ids.fillna(-1).to_numpy(), ratio, noise, seed)
+        return weigh(text.tolist(), ids.fillna(-1).to_numpy(), ratio, noise, seed, by_total)
 
     weights = weighed(F.col("doc_id").cast("long"), "text")
     usable = materialize(marked.select("doc_id", "good", "fitted", weights.alias("w")).select("doc_id", "good", "fitted", "w.*"),
