@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from cadenza.functions.artists import artist_list, main_artist
 from cadenza.functions.text import light_key, match_key, word_count
 from cadenza.operators import enrichment, linking
+from cadenza.operators.neighbours import nearest_rows
 from cadenza.operators.scaling import log_scale, minmax_scale, zscore_scale
 from cadenza.operators.skew import salted_join
 
 PAIR = ["album_key", "artist_key"]
 
-def song_review_links(songs: DataFrame, reviews: DataFrame) -> DataFrame:
+
+def song_review_links(songs: DataFrame, reviews: DataFrame, require_keys: bool = True) -> DataFrame:
     """Distinct (music_id, album_key, artist_key) for every review key pair a song matches.
 
     A song matches a review when K1 of its album and of one of its artists
-    equal K1 of the review's album and artist.
+    equal K1 of the review's album and artist. Unless ``require_keys`` is off, both must
+    be non-empty, so that names of nothing but punctuation link nothing.
     """
-    pairs = linking.keyed_reviews(reviews.select("album", "artist"), require_keys=False).select(*PAIR).distinct()
+    pairs = linking.keyed_reviews(reviews.select("album", "artist"), require_keys).select(*PAIR).distinct()
     exploded = (
         songs.select(F.col("id").alias("music_id"), "album_name", F.explode(artist_list("artists")).alias("artist"))
         .withColumn("album_key", match_key("album_name"))
@@ -40,7 +43,7 @@ def pair_reviews(reviews: DataFrame) -> DataFrame:
     collect_set removes repeated review rows in the same shuffle that groups them.
     """
     keyed = linking.keyed_reviews(
-        reviews.select("review_id", "album", "artist", "score", "pub_date", "summary", "text"), require_keys=False
+        reviews.select("review_id", "album", "artist", "score", "pub_date", "summary", "text")
     )
     return keyed.groupBy(*PAIR).agg(
         F.array_sort(F.collect_set(F.struct("pub_date", "review_id", "score", "summary", "text"))).alias("reviews")
@@ -49,7 +52,7 @@ def pair_reviews(reviews: DataFrame) -> DataFrame:
 
 def aggregate_reviews(reviews: DataFrame) -> DataFrame:
     """All reviews of each key pair merged: count, mean score, summaries and texts in date order."""
-    g = pair_reviews(reviews).where((F.col("album_key") != "") & (F.col("artist_key") != ""))
+    g = pair_reviews(reviews)
     scores = F.filter(F.transform("reviews", lambda r: r["score"]), lambda s: s.isNotNull())
     summaries = F.filter(F.transform("reviews", lambda r: r["summary"]), lambda s: s.isNotNull())
     texts = F.filter(F.transform("reviews", lambda r: r["text"]), lambda s: s.isNotNull())
@@ -78,14 +81,15 @@ def song_review_scores(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per linked song: the mean of non-null scores of its distinct matched reviews.
 
     Review sets of different key pairs are disjoint, so per-pair sums and
-    counts add up to the song's mean without gathering the reviews.
+    counts add up to the song's mean without gathering the reviews. Unlike review
+    texts, scores also reach a song through empty keys.
     """
     keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "score"), require_keys=False)
     per_review = keyed.groupBy(*PAIR, "review_id").agg(F.first("score", ignorenulls=True).alias("score"))
     per_pair = per_review.groupBy(*PAIR).agg(
         F.sum("score").alias("_sum"), F.count("score").alias("_n")
     )
-    links = song_review_links(songs, reviews)
+    links = song_review_links(songs, reviews, require_keys=False)
     return links.join(per_pair, PAIR).groupBy("music_id").agg(
         F.try_divide(F.sum("_sum"), F.sum("_n")).alias("review_score")
     )
@@ -146,11 +150,29 @@ def raw_measures(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     return base.join(song_review_scores(songs, reviews), "music_id", "left")
 
 
+AUDIO_FEATURES = ["danceability", "energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness"]
+
+
+def audio_profiles(songs: DataFrame) -> DataFrame:
+    """The seven audio features of each distinct song, scaled as in ``measure_documents``."""
+    raw = linking.distinct_songs(songs.select("id", *AUDIO_FEATURES)).withColumnRenamed("id", "music_id")
+    return zscore_scale(minmax_scale(raw, {c: c for c in AUDIO_FEATURES if c != "loudness"}), {"loudness": "loudness"})
+
+
+def similar_tracks(songs: DataFrame, k: int = 10) -> DataFrame:
+    """(music_id, rank, similar_id, distance): the ``k`` tracks whose audio profile is closest to each track's.
+
+    Tracks that lack a feature neither get nor are suggestions.
+    """
+    whole = audio_profiles(songs).dropna(subset=AUDIO_FEATURES)
+    return nearest_rows(whole, "music_id", AUDIO_FEATURES, k).withColumnRenamed("neighbour", "similar_id")
+
+
 def measure_documents(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Normalized measures per song: z-score loudness, ln(1 + x) duration and
     word count (a duration of 0 is unknown), min-max for the rest."""
     raw = raw_measures(songs, reviews)
-    minmax = {c: c for c in ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness", "review_score"]}
+    minmax = {c: c for c in [*AUDIO_FEATURES, "review_score"] if c != "loudness"}
     minmax["popularity"] = "music_popularity"
     scaled = minmax_scale(raw, minmax)
     scaled = zscore_scale(scaled, {"loudness": "loudness"})

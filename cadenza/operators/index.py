@@ -67,7 +67,7 @@ def _own_field_postings(songs: DataFrame, analyzer: Analyzer, weights: dict) ->
 
 def pair_review_terms(reviews: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER) -> DataFrame:
     """(album_key, artist_key, term, n): term occurrences over the distinct reviews of each key pair."""
-    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "summary", "text"), require_keys=False)
+    keyed = linking.keyed_reviews(reviews.select("review_id", "album", "artist", "summary", "text"))
     one = keyed.dropDuplicates(["review_id"])
     terms = _weighted_terms(one, documents.PAIR, [("summary", 1), ("text", 1)], analyzer)
     return terms.groupBy(*documents.PAIR, "term").agg(F.count(F.lit(1)).alias("n"))
@@ -112,6 +112,11 @@ def document_lengths(songs: DataFrame, postings: DataFrame) -> DataFrame:
 def corpus_term_stats(postings: DataFrame, n_docs: DataFrame) -> DataFrame:
     """df, cf and both idf variants per term. ``n_docs`` is a one-row frame with column n_docs."""
     per_term = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf"))
+    return with_idf(per_term, n_docs)
+
+
+def with_idf(per_term: DataFrame, n_docs: DataFrame) -> DataFrame:
+    """Both idf variants beside each term's df and cf."""
     n = F.col("n_docs").cast("double")
     df = F.col("df").cast("double")
     return with_totals(per_term, n_docs.select("n_docs")).select(
@@ -140,11 +145,13 @@ def tfidf_vectors(postings: DataFrame, term_stats: DataFrame) -> DataFrame:
 
 @dataclass
 class SearchIndex:
-    """The index tables a search needs. Built lazily from raw tables, or read from storage."""
+    """The index tables a search needs, and its BM25 parameters. Built from raw tables, or opened from storage."""
 
     postings: DataFrame
     doc_lengths: DataFrame
     term_stats: DataFrame
+    k1: float = 1.2
+    b: float = 0.75
     _norms: DataFrame | None = None
 
     @classmethod
@@ -168,20 +175,5 @@ class SearchIndex:
             self._norms = materialize(tfidf_norms(self.postings, self.term_stats), "tfidf-norms")
         return self._norms
 
-    @classmethod
-    def read(cls, spark, path: str):
-        return cls(
-            spark.read.parquet(f"{path}/postings"),
-            spark.read.parquet(f"{path}/doc_lengths"),
-            spark.read.parquet(f"{path}/term_stats"),
-        )
-
-    def write(self, path: str, mode: str = "overwrite") -> None:
-        # Sorted by bucket inside files: a search's bucket filter skips row groups.
-        order = [BUCKET, "term", "music_id"]
-        self.postings.withColumn(BUCKET, term_bucket("term")).repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).parquet(f"{path}/postings")
-        self.doc_lengths.join(self.doc_norms(), "music_id", "left").write.mode(mode).parquet(f"{path}/doc_lengths")
-        self.term_stats.write.mode(mode).parquet(f"{path}/term_stats")
-
     def tfidf_vectors(self) -> DataFrame:
         return tfidf_vectors(self.postings, self.term_stats)

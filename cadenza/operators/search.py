@@ -9,7 +9,7 @@ limits per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
@@ -59,13 +59,28 @@ def boolean_and(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id")
     ).select(id_col, "music_id")
 
 
-def bm25_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """BM25 score of every document holding at least one query term, over distinct query terms."""
-    hits = query_hits(index, qterms).join(index.doc_lengths.select("music_id", "dl", "avgdl"), "music_id")
+def _bm25_sum(k1: float, b: float) -> Column:
+    """The BM25 score as an aggregate over a document's hits."""
     tf = F.col("tf").cast("double")
     norm = tf + k1 * (1 - b + b * F.col("dl") / F.col("avgdl"))
-    contribution = F.col("idf_bm25") * tf * (k1 + 1) / norm
-    return hits.groupBy(id_col, "music_id").agg(F.sum(contribution).alias("score"))
+    return F.sum(F.col("idf_bm25") * tf * (k1 + 1) / norm)
+
+
+def bm25_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id", k1: float | None = None, b: float | None = None) -> DataFrame:
+    """BM25 score of every document holding at least one query term, over distinct query terms.
+
+    Without ``k1`` and ``b`` the index's own parameters apply.
+    """
+    hits = query_hits(index, qterms).join(index.doc_lengths.select("music_id", "dl", "avgdl"), "music_id")
+    score = _bm25_sum(index.k1 if k1 is None else k1, index.b if b is None else b)
+    return hits.groupBy(id_col, "music_id").agg(score.alias("score"))
+
+
+def bm25_grid(index: SearchIndex, qterms: DataFrame, pairs: list[tuple[float, float]], id_col: str = "query_id") -> DataFrame:
+    """(id, music_id, pair, score): BM25 under several (k1, b), numbered as in ``pairs``, from one reading of the postings."""
+    hits = query_hits(index, qterms).join(index.doc_lengths.select("music_id", "dl", "avgdl"), "music_id")
+    scores = hits.groupBy(id_col, "music_id").agg(F.array(*[_bm25_sum(k1, b) for k1, b in pairs]).alias("scores"))
+    return scores.select(id_col, "music_id", F.posexplode("scores").alias("pair", "score"))
 
 
 def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id") -> DataFrame:

@@ -21,7 +21,7 @@ from cadenza.plans import evaluation as evaluation_plans
 from cadenza.plans import linking as linking_plans
 from cadenza.plans import search as search_plans
 from cadenza.plans import warehouse as warehouse_plans
-from cadenza.operators.index import SearchIndex
+from cadenza.operators.index_store import refresh_index
 from cadenza.sources.delimited import csv_scan, csv_sink
 from cadenza.sources.tables import ARTISTS, REVIEWS, SONGS, Catalogue
 
@@ -82,16 +82,15 @@ def run_build_warehouse(spark: SparkSession, source: str, out: str) -> None:
 
 
 def run_build_search_index(spark: SparkSession, source: str, out: str) -> None:
-    """Postings, document lengths and term statistics."""
+    """Store the search index of a catalogue below ``out``, or bring the one there up to date with it."""
     cat = Catalogue(spark, source)
-    SearchIndex.build(cat.songs, cat.reviews).write(out)
+    refresh_index(cat.songs, cat.reviews, out)
 
 
-def run_search(spark: SparkSession, source: str, out: str) -> None:
-    """Search results of a folder's ``queries`` over the index that ``build_search_index`` stored in ``out``."""
-    queries = Catalogue(spark, source).queries
-    for model in ("bm25", "tfidf"):
-        search_plans.search_stored_index(spark, out, queries, model=model).write.mode("overwrite").parquet(f"{out}/results_{model}")
+def run_search(spark: SparkSession, source: str, out: str, store: str) -> None:
+    """Results of a folder's ``queries`` from the index that ``build_search_index`` stored in ``store``."""
+    results = search_plans.search_stored_index(spark, store, Catalogue(spark, source).queries)
+    results.write.mode("overwrite").parquet(f"{out}/search_results")
 
 
 def run_compare_models(spark: SparkSession, source: str, out: str) -> None:
@@ -153,6 +152,8 @@ JOBS = {
     "parse_assistant_filters": run_parse_assistant_filters,
 }
 
+STORE_JOBS = {"search"}
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Run one catalogue job.")
@@ -160,11 +161,16 @@ def main(argv=None) -> None:
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--store", help="folder of the stored index or model that a job works with")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cadenza-{args.job}").getOrCreate()
     job = JOBS[args.job]
     if args.job in ("reviewed_songs", "ingest"):
         job(spark, args.input, args.output, args.format)
+    elif args.job in STORE_JOBS:
+        if not args.store:
+            parser.error(f"{args.job} needs --store")
+        job(spark, args.input, args.output, args.store)
     else:
         job(spark, args.input, args.output)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER
-from cadenza.operators import documents, index, search
+from cadenza.operators import documents, index, index_store, search
 from cadenza.sources.tables import Catalogue
 
 
@@ -29,6 +29,11 @@ def measure_documents(spark: SparkSession, base: str) -> DataFrame:
     return documents.measure_documents(cat.songs, cat.reviews)
 
 
+def similar_tracks(spark: SparkSession, base: str) -> DataFrame:
+    """Ten tracks of similar sound for every track of a catalogue."""
+    return documents.similar_tracks(Catalogue(spark, base).songs)
+
+
 def linked_documents(spark: SparkSession, base: str) -> DataFrame:
     return documents.linked_documents(text_documents(spark, base), measure_documents(spark, base))
 
@@ -74,10 +79,15 @@ def tfidf_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 DEFAULT_FILTER = {"music_popularity": {"gt": 0.7}}
 
 
-def search_stored_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 5, model: str = "bm25") -> DataFrame:
-    """Top ``k`` songs per query from an index that ``SearchIndex.write`` stored; reads no catalogue table."""
-    run = {"bm25": search.bm25_search, "tfidf": search.tfidf_search}[model]
-    return run(index.SearchIndex.read(spark, path), search.query_terms(queries), k)
+def search_stored_index(spark: SparkSession, root: str, queries: DataFrame, k: int = 5) -> DataFrame:
+    """The top ``k`` songs per query and model ('tfidf', 'bm25') from the index stored below ``root``.
+
+    Reads no catalogue table. Raises NotPublished if the index is missing or incomplete.
+    """
+    stored, terms = index_store.open_index(spark, root), search.query_terms(queries)
+    runs = {"tfidf": search.tfidf_search(stored, terms, k), "bm25": search.bm25_search(stored, terms, k)}
+    tfidf, bm25 = [run.select(F.lit(model).alias("model"), "*") for model, run in runs.items()]
+    return tfidf.unionByName(bm25)
 
 
 def filtered_search(spark: SparkSession, base: str, spec: dict | None = None, k: int = 5) -> DataFrame:

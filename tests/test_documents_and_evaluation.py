@@ -14,10 +14,12 @@ from cadenza.sources.tables import Catalogue
 MINMAX = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness"]
 
 
-def _song_reviews(songs, reviews):
+def _song_reviews(songs, reviews, blank_keys):
     by_pair = {}
     for r in distinct_by(reviews, "review_id"):
-        by_pair.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), []).append(r)
+        pair = ref.k1(r["album"]), ref.k1(r["artist"])
+        if blank_keys or all(pair):
+            by_pair.setdefault(pair, []).append(r)
     out = {}
     for s in distinct_by(songs, "id"):
         matched = {}
@@ -37,7 +39,7 @@ def _close(a, b):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_measure_documents(spark, data_dir, sf):
     songs, reviews = rows(data_dir, sf, "songs"), rows(data_dir, sf, "reviews")
-    linked = _song_reviews(songs, reviews)
+    linked = _song_reviews(songs, reviews, blank_keys=True)
     raw = {}
     for s in distinct_by(songs, "id"):
         scores = [r["score"] for r in linked[s["id"]] if r["score"] is not None]
@@ -72,7 +74,7 @@ def test_measure_documents(spark, data_dir, sf):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_text_documents(spark, data_dir, sf):
     songs, reviews, responses = rows(data_dir, sf, "songs"), rows(data_dir, sf, "reviews"), rows(data_dir, sf, "responses")
-    linked = _song_reviews(songs, reviews)
+    linked = _song_reviews(songs, reviews, blank_keys=False)
     dates = brute_release_dates(songs, responses)
     by_key = {(ref.k2(n), ref.k2(a)): d for (n, a), d in dates.items()}
     cat = Catalogue(spark, f"{data_dir}/{sf}")

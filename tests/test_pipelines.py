@@ -109,7 +109,9 @@ def brute_index(songs, reviews):
     stop = english_stop_words()
     pairs_reviews = {}
     for r in distinct_by(reviews, "review_id"):
-        pairs_reviews.setdefault((ref.k1(r["album"]), ref.k1(r["artist"])), []).append(r)
+        pair = ref.k1(r["album"]), ref.k1(r["artist"])
+        if all(pair):
+            pairs_reviews.setdefault(pair, []).append(r)
     postings, dl = {}, {}
     for s in distinct_by(songs, "id"):
         elems = ref.credited(s["artists"])

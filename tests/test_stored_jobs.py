@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators import enrichment, evaluation
-from cadenza.plans import jobs, search, warehouse
+from cadenza.plans import jobs, warehouse
 from cadenza.sources.delimited import csv_scan, csv_sink
 from cadenza.streaming.versioned import VersionedTable
 
@@ -57,14 +57,6 @@ def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
         table.latest()
 
 
-def test_search_over_a_stored_index_equals_a_fresh_one(spark, data_dir, tmp_path):
-    base = f"{data_dir}/sf0.001"
-    jobs.run_build_search_index(spark, base, str(tmp_path))
-    jobs.run_search(spark, base, str(tmp_path))
-    places = lambda df: {(r.query_id, r.music_id, r.rank) for r in df.collect()}
-    assert places(spark.read.parquet(f"{tmp_path}/results_bm25")) == places(search.bm25_search(spark, base))
-
-
 def test_a_faulty_warehouse_is_not_published(spark, data_dir, tmp_path):
     tables = warehouse.warehouse_tables(spark, f"{data_dir}/sf0.001")
     warehouse.store_warehouse(tables, str(tmp_path))
