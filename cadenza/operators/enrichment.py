@@ -221,11 +221,11 @@ COMBINED_COLUMNS = [
 ]
 
 
-def combine_songs(dates: DataFrame, reviewed: DataFrame, how: str = "inner", keep=()) -> DataFrame:
+def combine_songs(dates: DataFrame, reviewed: DataFrame, how: str = "inner", keep=(), null_safe: bool = False) -> DataFrame:
     """Replace each reviewed song's year by its looked-up release date.
 
-    Joins on lower-cased, stripped track name and main artist; nulls never
-    match. ``how="right"`` keeps every reviewed song, with its own name and a
+    Joins on lower-cased, stripped track name and main artist. Nulls never match,
+    unless ``null_safe`` makes a missing name or artist equal to another missing one. ``how="right"`` keeps every reviewed song, with its own name and a
     null date where no date row matches. ``keep`` names extra columns of
     ``reviewed`` to pass through.
     """
@@ -239,7 +239,8 @@ def combine_songs(dates: DataFrame, reviewed: DataFrame, how: str = "inner", kee
         .withColumn("_sk_artist", lower_trim(first_artist_or_raw("artists")))
         .withColumnRenamed("name", "_s_name")
     )
-    cond = (F.col("_dk_name") == F.col("_sk_name")) & (F.col("_dk_artist") == F.col("_sk_artist"))
+    equal = Column.eqNullSafe if null_safe else Column.__eq__
+    cond = equal(F.col("_dk_name"), F.col("_sk_name")) & equal(F.col("_dk_artist"), F.col("_sk_artist"))
     joined = d.join(s, cond, how)
     name = F.col("_d_name") if how == "inner" else F.coalesce(F.col("_d_name"), F.col("_s_name"))
     return joined.select(name.alias("name"), *COMBINED_COLUMNS[1:], *keep)

@@ -7,10 +7,12 @@ unjudged results have grade 0 and relevant means grade >= 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import fold_name
+from cadenza.operators import search
+from cadenza.operators.index import SearchIndex
 
 
 def qrels_with_reasons(qrels: DataFrame, songs: DataFrame, queries: DataFrame) -> DataFrame:
@@ -91,6 +93,26 @@ def compare_models(metrics: DataFrame) -> DataFrame:
     )
 
 
+def tune_bm25(index: SearchIndex, qterms: DataFrame, grades: DataFrame, k1s: list[float], bs: list[float],
+              heldout: Column, k: int = 5) -> DataFrame:
+    """One row per (k1, b): mean nDCG at ``k`` over tuning and ``heldout`` queries, and whether the pair is ``chosen``.
+
+    All pairs are scored in one reading of the judged queries' postings. Chosen is the best on the tuning
+    queries, to 6 decimals; ties go to the smallest k1, then b.
+    """
+    pairs = [(k1, b) for k1 in k1s for b in bs]
+    judged = qterms.join(grades.select("query_id").distinct(), "query_id", "left_semi")
+    scores = search.bm25_grid(index, judged, pairs).withColumn("model", F.col("pair").cast("string"))
+    run = search.top_k(scores, k, ["model", "query_id"])
+    metrics = per_query_metrics(run, grades, [str(i) for i in range(len(pairs))], k)
+    means = metrics.groupBy("model").agg(
+        F.avg(F.when(~heldout, F.col("ndcg"))).alias("tuning_ndcg"), F.avg(F.when(heldout, F.col("ndcg"))).alias("heldout_ndcg"))
+    grid = grades.sparkSession.createDataFrame([(str(i), *map(float, p)) for i, p in enumerate(pairs)], "model string, k1 double, b double")
+    # One row per pair of the grid.
+    order = Window.orderBy(F.round("tuning_ndcg", 6).desc_nulls_last(), "k1", "b")
+    return grid.join(means, "model", "left").select("k1", "b", "tuning_ndcg", "heldout_ndcg", (F.row_number().over(order) == 1).alias("chosen"))
+
+
 def stratified_sample(songs: DataFrame, n: int = 400, seed: int = 42) -> DataFrame:
     """A repeatable genre-stratified sample of min(n, population) songs.
 

@@ -15,13 +15,13 @@ from cadenza.functions.text import strip_ws
 _UNIT_FEATURES = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness"]
 
 
-# Filled by the delimited reader: fields whose text their type cannot hold.
+# Filled by the delimited reader: fields whose text their type cannot hold, with that text.
 MALFORMED = "malformed"
 
 
 def _malformed(rows: DataFrame) -> Column:
     """The start of a reason: malformed fields, where the reader looked for them."""
-    fields = F.col(MALFORMED) if MALFORMED in rows.columns else F.array().cast("array<string>")
+    fields = F.col(f"{MALFORMED}.field") if MALFORMED in rows.columns else F.array().cast("array<string>")
     return F.when(F.size(fields) > 0, F.concat(F.lit("malformed_"), F.array_join(fields, "_")))
 
 
@@ -69,6 +69,25 @@ def ingest_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def artist_problems(artists: DataFrame) -> DataFrame:
+    """Artists with ``reason``: only a malformed field disqualifies one."""
+    return artists.withColumn("reason", _malformed(artists))
+
+
+def record_account(checked: DataFrame, source: str, id_col: str, name_col: str) -> DataFrame:
+    """(source, record_id, name, reason): what became of every record of one delimited source.
+
+    ``checked`` are scanned rows with their ``reason``. The account says 'unreadable' where a value does not fit
+    its column's type, 'invalid' where the row breaks another rule, and null where it was loaded. An id
+    that is itself unreadable is given as it was written. Repeated records count once.
+    """
+    unread = F.filter(MALFORMED, lambda m: m["field"] == id_col)
+    reason = F.when(F.size(MALFORMED) > 0, "unreadable").when(F.col("reason").isNotNull(), "invalid")
+    return checked.select(
+        F.lit(source).alias("source"), F.coalesce(F.col(id_col).cast("string"), F.get(unread, 0)["text"]).alias("record_id"),
+        F.col(name_col).alias("name"), reason.alias("reason")).dropDuplicates(["record_id"])
+
+
 def ingest_artists(artists: DataFrame) -> DataFrame:
     """One row per artist id with its genre list parsed (null or [] gives an empty array)."""
     return artists.dropDuplicates(["artist_id"]).withColumn(

@@ -9,11 +9,13 @@ when one album dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.artists import artist_list
 from cadenza.functions.text import match_key
+from cadenza.operators.persist import materialize
+from cadenza.operators.skew import salted_join
 
 SONG_COLUMNS = [
     "id", "name", "artists", "album_name", "popularity", "year", "genre",
@@ -95,6 +97,55 @@ def reviewed_songs_one_per_song(songs: DataFrame, reviews: DataFrame) -> DataFra
     return reviewed_song_rows(songs, reviews).dropDuplicates(["id"]).select(*SONG_COLUMNS)
 
 
+ALBUMS_PER_PART = 500
+FAR = (1 << 31) - 1
+
+
+def closest_names(wanted: DataFrame, known: DataFrame, group: str, name: str, per_part: int = ALBUMS_PER_PART) -> DataFrame:
+    """(group, name, closest, distance): for each name of ``wanted`` the one of ``known`` in its group with the
+    smallest edit distance, ties to the smallest string.
+
+    A group's known names are held in parts of about ``per_part``, so that large groups are searched by several tasks.
+    Within a part only distances up to the best so far are worked out, and lengths further apart end at once.
+    """
+    sizes = known.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    part = F.pmod(F.xxhash64(name), F.ceil(F.col("_rows") / per_part))
+    parts = known.join(sizes, group).groupBy(group, part.alias("_part")).agg(F.collect_list(name).alias("_names"))
+    pairs = salted_join(wanted.select(group, name), parts.select(group, "_names"), [group], spread_by=name)
+
+    def nearer(best: Column, other: Column) -> Column:
+        distance = F.call_function("levenshtein", F.col(name), other, best["distance"])
+        # -1 stands for a distance beyond the limit; without its sign it is the largest number.
+        return F.least(best, F.struct(distance.bitwiseAND(F.lit(FAR)).alias("distance"), other.alias("closest")))
+
+    start = F.struct(F.lit(FAR).alias("distance"), F.lit(None).cast("string").alias("closest"))
+    found = pairs.select(group, name, F.aggregate("_names", start, nearer).alias("_best")).where(F.col("_best.distance") < FAR)
+    return found.groupBy(group, name).agg(F.min("_best").alias("_best")).select(group, name, "_best.closest", "_best.distance")
+
+
+def unmatched_reviews(songs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each distinct review that no song matches, with the reason and the artist's closest catalogue album.
+
+    The reason is 'blank_key', 'unknown_artist' or 'unknown_album'; only the last has an album to
+    suggest, and its edit ``distance``, unless all of the artist's albums are nameless.
+    """
+    credits = materialize(songs.select("album_name", F.explode(artist_list("artists")).alias("artist")).distinct().select(
+        match_key("artist").alias("artist_key"), match_key("album_name").alias("album_key")).where("artist_key <> ''").distinct(), "credits")
+    keyed = keyed_reviews(reviews.select("review_id", "album", "artist").dropDuplicates(["review_id"]), require_keys=False)
+    albums = credits.where("album_key <> ''")
+    # Join keys of blank reviews never occur on the right, so they stay.
+    left = keyed.join(albums, ["artist_key", "album_key"], "left_anti")
+    artists = credits.select("artist_key").distinct().withColumn("_known", F.lit(True))
+    reason = (F.when((F.col("album_key") == "") | (F.col("artist_key") == ""), "blank_key")
+              .when(F.col("_known").isNull(), "unknown_artist").otherwise("unknown_album"))
+    explained = materialize(left.join(artists, "artist_key", "left").select(
+        "review_id", "album_key", "artist_key", reason.alias("reason")), "unmatched-reviews")
+    wanted = explained.where("reason = 'unknown_album'").select("artist_key", "album_key").distinct()
+    closest = closest_names(wanted, albums, "artist_key", "album_key").withColumnRenamed("closest", "closest_album")
+    return explained.join(closest.withColumn("reason", F.lit("unknown_album")), ["artist_key", "album_key", "reason"], "left").select(
+        "review_id", "album_key", "artist_key", "reason", "closest_album", "distance")
+
+
 def drop_incomplete_songs(songs: DataFrame, subset=("name", "artists", "album_name")) -> DataFrame:
     """Song rows whose given columns are all non-null; repeats are kept."""
     cond = F.lit(True)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
+from cadenza.operators.documents import MEASURE_COLUMNS
 from cadenza.operators.index import BUCKET, SearchIndex, term_bucket
 from cadenza.operators.persist import materialize
 from cadenza.operators.skew import salted_join
@@ -98,7 +99,7 @@ def tfidf_scores(index: SearchIndex, qterms: DataFrame, id_col: str = "query_id"
     return dots.join(norms, id_col).select(id_col, "music_id", (F.col("dot") / F.col("query_norm")).alias("score"))
 
 
-def top_k(scores: DataFrame, k, id_col: str = "query_id", positive_only: bool = False, digits: int | None = 6) -> DataFrame:
+def top_k(scores: DataFrame, k, id_col: str | list[str] = "query_id", positive_only: bool = False, digits: int | None = 6) -> DataFrame:
     """Rank 1..k per query by score (rounded to ``digits`` places unless None), descending, then music_id.
 
     ``k`` is an int, or the name of a per-query column holding it.
@@ -131,6 +132,22 @@ def filtered_search(index: SearchIndex, qterms: DataFrame, passing: DataFrame, k
     return top_k(scores, k, id_col).select(id_col, "music_id", "score", "rank")
 
 
+def search_by_measure(index: SearchIndex, qterms: DataFrame, passing: DataFrame, measure: str, ascending: bool = False,
+                      k: int = 5, id_col: str = "query_id") -> DataFrame:
+    """Per query the ``k`` matching documents of ``passing`` (measure documents) that rank highest on ``measure``.
+
+    Null measures come last in either direction; ties go to the better BM25 score, then to the smaller id.
+    """
+    if measure not in MEASURE_COLUMNS:
+        raise ValueError(f"unknown measure: {measure}")
+    scores = bm25_scores(index, qterms, id_col).join(passing.select("music_id", F.col(measure).cast("double").alias("value")), "music_id")
+    value = F.round("value", 6)
+    order = Window.partitionBy(id_col).orderBy(
+        value.asc_nulls_last() if ascending else value.desc_nulls_last(), F.round("score", 6).desc(), "music_id")
+    ranked = scores.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(id_col, "music_id", "value", "score", "rank")
+
+
 def pack_context(results: DataFrame, text_docs: DataFrame, measure_docs: DataFrame, id_col: str = "query_id") -> DataFrame:
     """One row per query: result ids in rank order and one context line per result.
 

@@ -7,7 +7,7 @@ Greenwald-Khanna percentiles, whose memory does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.artists import artist_list
@@ -55,6 +55,23 @@ def artist_catalogue_summary(songs: DataFrame, albums: DataFrame) -> DataFrame:
     )
 
 
+def artist_genre_profile(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per folded artist, every genre of their songs or profiles: songs, share of all their songs, and whether listed.
+
+    ``artists`` are ingested profiles with their genres as an array. Profiles that share a name count together.
+    """
+    sung = linking.distinct_songs(songs.select("id", "artists", "genre")).select(
+        fold_name(F.get(artist_list("artists"), 0)).alias("artist"), fold_name("genre").alias("genre"),
+        F.lit(1).alias("songs"), F.lit(False).alias("listed"))
+    profiles = artists.select(fold_name("name").alias("artist"), F.explode("genres").alias("genre")).distinct().select(
+        "artist", fold_name("genre").alias("genre"), F.lit(0).alias("songs"), F.lit(True).alias("listed"))
+    genres = sung.unionByName(profiles).where("artist <> '' and genre <> ''").groupBy("artist", "genre").agg(
+        F.sum("songs").alias("n_songs"), F.max("listed").alias("listed"))
+    # One row per genre of an artist is left here, so the window stays small.
+    total = F.sum("n_songs").over(Window.partitionBy("artist"))
+    return genres.select("artist", "genre", "n_songs", F.coalesce(F.try_divide("n_songs", total), F.lit(0.0)).alias("weight"), "listed")
+
+
 def duplicate_songs(songs: DataFrame) -> DataFrame:
     """Groups of two or more ids sharing folded title, album and main artist."""
     s = linking.distinct_songs(songs.select("id", "name", "album_name", "artists")).select(

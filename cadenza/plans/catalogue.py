@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import documents, enrichment, index, ingest, linking, stats, warehouse
+from cadenza.operators.persist import materialize
 from cadenza.session import scratch_path
 from cadenza.sources.delimited import csv_scan, csv_sink
-from cadenza.sources.tables import SONGS, Catalogue
+from cadenza.sources.tables import ARTISTS, REVIEWS, SONGS, Catalogue
 
 
 def genre_year_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -20,6 +23,11 @@ def artist_catalogue_summary(spark: SparkSession, base: str) -> DataFrame:
     return stats.artist_catalogue_summary(cat.songs, warehouse.dim_album(cat.songs, cat.reviews))
 
 
+def artist_genre_profile(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalogue(spark, base)
+    return stats.artist_genre_profile(cat.songs, ingest.ingest_artists(cat.artists))
+
+
 def duplicate_songs_report(spark: SparkSession, base: str) -> DataFrame:
     return stats.duplicate_songs(Catalogue(spark, base).songs)
 
@@ -96,11 +104,35 @@ def export_merged_songs_csv(spark: SparkSession, base: str) -> DataFrame:
     return back.select(*EXPORT_COLUMNS)
 
 
+RAW_SOURCES = {
+    # source: schema, separator, id, name, rules
+    "songs": (SONGS, ",", "id", "name", ingest.song_problems),
+    "artists": (ARTISTS, ",", "artist_id", "name", ingest.artist_problems),
+    "reviews": (REVIEWS, ";", "review_id", "album", ingest.review_problems),
+}
+
+
+def load_raw_catalogue(spark: SparkSession, raw: str, out: str) -> DataFrame:
+    """Load ``songs.csv``, ``artists.csv`` and ``reviews.csv`` of folder ``raw`` into typed tables below ``out``.
+
+    Rows with an unreadable value or against the ingestion rules go to ``<source>_quarantine`` with their
+    reason. Returns, for every record of every source, whether it was loaded.
+    """
+    accounts = []
+    for source, (schema, sep, id_col, name_col, problems) in RAW_SOURCES.items():
+        rows = csv_scan(spark, f"{raw}/{source}.csv", schema, sep=sep, malformed=ingest.MALFORMED)
+        # A file with values over several lines is read by one task, so it is read once.
+        checked = materialize(problems(rows), f"raw-{source}")
+        good = checked.where("reason is null").drop("reason", ingest.MALFORMED).dropDuplicates([id_col])
+        good.write.mode("overwrite").parquet(f"{out}/{source}")
+        checked.where("reason is not null").write.mode("overwrite").parquet(f"{out}/{source}_quarantine")
+        accounts.append(ingest.record_account(checked, source, id_col, name_col))
+    return reduce(DataFrame.unionByName, accounts)
+
+
 def reviewed_songs_from_delimited(spark: SparkSession, songs_path: str, reviews_path: str) -> DataFrame:
     """The review filter over raw delimited files: comma-separated songs and
     semicolon-separated reviews, with padded header names."""
-    from cadenza.sources.tables import REVIEWS
-
     songs = csv_scan(spark, songs_path, SONGS, sep=",")
     reviews = csv_scan(spark, reviews_path, REVIEWS, sep=";")
     return linking.reviewed_songs(songs, reviews)

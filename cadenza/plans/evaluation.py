@@ -93,15 +93,43 @@ def ltr_features(spark: SparkSession, base: str) -> DataFrame:
     return ranking.ltr_features(setup.index, setup.qterms, setup.grades, setup.measures)
 
 
-def _trained(spark: SparkSession, setup: SearchSetup):
+def tune_bm25(spark: SparkSession, base: str) -> DataFrame:
+    """BM25's parameters on a grid, judged on the queries that also train the ranker and on the others."""
+    setup = SearchSetup(spark, base)
+    return evaluation.tune_bm25(setup.index, setup.qterms, setup.grades, [0.6, 1.2, 1.8, 2.4], [0.0, 0.25, 0.5, 0.75, 1.0],
+                                ranking.is_heldout())
+
+
+def _trained(spark: SparkSession, setup: SearchSetup, root: str | None = None):
+    """The fitted ranker, saved below ``root`` or a scratch folder, and its features."""
     features = _features(setup)
     model = ranking.ltr_train(features)
-    model_path = scratch_path(spark, "ltr-model")
-    model.write().save(model_path)
-    features.where(~ranking.is_heldout()).select("query_id").distinct().write.parquet(f"{model_path}/_training_queries")
+    ranking.save_ranker(model, features, root or scratch_path(spark, "ltr-model"))
     return model, features
 
 
+def train_ranker(spark: SparkSession, base: str, root: str) -> None:
+    """Train the ranker on a catalogue's judgments and save it below ``root``."""
+    _trained(spark, SearchSetup(spark, base), root)
+
+
+def rank_requests(spark: SparkSession, base: str, root: str, candidates: int = 50) -> DataFrame:
+    """Answers to each valid assistant request, ordered by the ranker saved below ``root``; nothing is trained.
+
+    The ranker chooses from the request's best ``candidates`` filtered results, or its k if that is more.
+    """
+    model = ranking.load_ranker(spark, root)
+    cat = Catalogue(spark, base)
+    index, measures = _index_and_measures(cat)
+    parsed = materialize(assistant.parse_filters(cat.assistant_requests), "assistant-filters")
+    found = assistant.filtered_answers(index, parsed, cat.assistant_requests, measures, at_least=candidates)
+    pairs = materialize(found.join(parsed.select("request_id", "k"), "request_id").select(
+        F.col("request_id").alias("query_id"), "music_id", "k"), "request-candidates")
+    questions = cat.assistant_requests.dropDuplicates(["request_id"]).select(F.col("request_id").alias("query_id"), "question")
+    qterms = search.query_terms(questions.join(pairs, "query_id", "left_semi"), text_col="question")
+    return ranking.rerank(model, ranking.pair_features(index, qterms, pairs, measures), "k").withColumnRenamed("query_id", "request_id")
+
+
 def ltr_train(spark: SparkSession, base: str) -> DataFrame:
     setup = SearchSetup(spark, base)
     model, features = _trained(spark, setup)
@@ -133,10 +161,13 @@ def parse_assistant_filters(spark: SparkSession, base: str) -> DataFrame:
     return assistant.parse_filters(Catalogue(spark, base).assistant_requests)
 
 
+def _index_and_measures(cat: Catalogue) -> tuple[SearchIndex, DataFrame]:
+    return SearchIndex.build(cat.songs, cat.reviews), materialize(documents.measure_documents(cat.songs, cat.reviews), "measures")
+
+
 def _assistant_answers(spark: SparkSession, base: str):
     cat = Catalogue(spark, base)
-    index = SearchIndex.build(cat.songs, cat.reviews)
-    measures = materialize(documents.measure_documents(cat.songs, cat.reviews), "measures")
+    index, measures = _index_and_measures(cat)
     parsed = assistant.parse_filters(cat.assistant_requests)
     answers = assistant.filtered_answers(index, parsed, cat.assistant_requests, measures)
     return cat, answers, measures

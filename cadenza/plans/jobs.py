@@ -17,11 +17,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import assistant, documents, enrichment, evaluation, ingest, linking
+from cadenza.plans import catalogue as catalogue_plans
 from cadenza.plans import evaluation as evaluation_plans
 from cadenza.plans import linking as linking_plans
 from cadenza.plans import search as search_plans
 from cadenza.plans import warehouse as warehouse_plans
-from cadenza.operators.index_store import refresh_index
+from cadenza.operators.index_store import choose_bm25, refresh_index
 from cadenza.sources.delimited import csv_scan, csv_sink
 from cadenza.sources.tables import ARTISTS, REVIEWS, SONGS, Catalogue
 
@@ -93,6 +94,28 @@ def run_search(spark: SparkSession, source: str, out: str, store: str) -> None:
     results.write.mode("overwrite").parquet(f"{out}/search_results")
 
 
+def run_tune_bm25(spark: SparkSession, source: str, out: str, store: str) -> None:
+    """The parameter grid with its scores; searches of the index in ``store`` use the chosen pair from then on."""
+    evaluation_plans.tune_bm25(spark, source).write.mode("overwrite").parquet(f"{out}/bm25_grid")
+    best = spark.read.parquet(f"{out}/bm25_grid").where("chosen").first()
+    choose_bm25(spark, store, best.k1, best.b)
+
+
+def run_train_ranker(spark: SparkSession, source: str, out: str) -> None:
+    """A ranker trained on the catalogue's judgments, as the newest version in ``out``."""
+    evaluation_plans.train_ranker(spark, source, out)
+
+
+def run_rank_requests(spark: SparkSession, source: str, out: str, store: str) -> None:
+    """Answers to the assistant requests, ordered by the ranker that ``train_ranker`` saved in ``store``."""
+    evaluation_plans.rank_requests(spark, source, store).write.mode("overwrite").parquet(f"{out}/ranked_requests")
+
+
+def run_load_raw_catalogue(spark: SparkSession, source: str, out: str) -> None:
+    """Typed tables and quarantines of three delimited files, and an account of every record."""
+    catalogue_plans.load_raw_catalogue(spark, source, out).write.mode("overwrite").parquet(f"{out}/load_report")
+
+
 def run_compare_models(spark: SparkSession, source: str, out: str) -> None:
     """Per-query metrics and the per-model summary of the TF-IDF and BM25 runs."""
     setup = evaluation_plans.SearchSetup(spark, source)
@@ -146,13 +169,17 @@ JOBS = {
     "build_warehouse": run_build_warehouse,
     "build_search_index": run_build_search_index,
     "search": run_search,
+    "tune_bm25": run_tune_bm25,
+    "train_ranker": run_train_ranker,
+    "rank_requests": run_rank_requests,
+    "load_raw_catalogue": run_load_raw_catalogue,
     "compare_models": run_compare_models,
     "validate_qrels": run_validate_qrels,
     "ingest": run_ingest,
     "parse_assistant_filters": run_parse_assistant_filters,
 }
 
-STORE_JOBS = {"search"}
+STORE_JOBS = {"search", "tune_bm25", "rank_requests"}
 
 
 def main(argv=None) -> None:

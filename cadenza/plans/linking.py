@@ -128,6 +128,19 @@ def combine_songs_keep_all(spark: SparkSession, base: str) -> DataFrame:
     return enrichment.combine_songs(dates, linking.reviewed_songs(cat.songs, cat.reviews), "right")
 
 
+def combine_songs_null_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewed songs with their release dates, where missing names and artists match each other."""
+    cat = Catalogue(spark, base)
+    dates = enrichment.enrich_release_dates(cat.songs, cat.responses, None)
+    return enrichment.combine_songs(dates, linking.reviewed_songs(cat.songs, cat.reviews), null_safe=True)
+
+
+def unmatched_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Why each review without a song has none, and the artist's closest album."""
+    cat = Catalogue(spark, base)
+    return linking.unmatched_reviews(cat.songs, cat.reviews)
+
+
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalogue(spark, base)
     dates = enrichment.enrich_release_dates(cat.songs, cat.responses, 10000)

@@ -98,6 +98,16 @@ def filtered_search(spark: SparkSession, base: str, spec: dict | None = None, k:
     return search.filtered_search(_index(spark, base), _query_terms(spark, base), passing, k)
 
 
+def search_by_measure(spark: SparkSession, base: str, spec: dict | None = None, measure: str = "review_score",
+                      ascending: bool = False, k: int = 5) -> DataFrame:
+    """The matching songs of each query that pass a filter, ordered by a measure instead of by relevance."""
+    from cadenza.operators.filters import measure_filter
+
+    cat = Catalogue(spark, base)
+    passing = measure_filter(documents.measure_documents(cat.songs, cat.reviews), DEFAULT_FILTER if spec is None else spec)
+    return search.search_by_measure(_index(spark, base), _query_terms(spark, base), passing, measure, ascending, k)
+
+
 def rag_context(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     results = bm25_search(spark, base, k)
     return search.pack_context(results, text_documents(spark, base), measure_documents(spark, base))

@@ -40,6 +40,9 @@ NULL_MARKER = "\\N"
 _MARKER_TEXT, _ESCAPED_MARKER = r"^\\+N$", r"^\\\\+N$"
 
 
+MALFORMED_TYPE = "array<struct<field: string, text: string>>"
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -55,8 +58,8 @@ def csv_scan(
     name; values are read as text and cast, so no inference pass runs. Only
     the null marker is null, unless ``na_tokens`` names more null spellings
     (such as "NA"). A value that its type cannot hold is read as null;
-    ``malformed`` names a column that then lists the fields concerned, so that
-    ingestion can set such rows aside.
+    ``malformed`` names a column that then lists the fields concerned with their
+    text, so that ingestion can set such rows aside and nothing of them is lost.
     """
     raw = (
         spark.read.options(**_COMMON)
@@ -80,9 +83,9 @@ def csv_scan(
         else:
             value = c.try_cast(field.dataType)
             cols.append(value.alias(field.name))
-            broken.append(F.when(c.isNotNull() & (strip_ws(c) != "") & value.isNull(), F.lit(field.name)))
+            broken.append(F.when(c.isNotNull() & (strip_ws(c) != "") & value.isNull(), F.struct(F.lit(field.name).alias("field"), c.alias("text"))))
     if malformed:
-        cols.append(F.array_compact(F.array(*broken)).cast("array<string>").alias(malformed))
+        cols.append(F.array_compact(F.array(*broken)).cast(MALFORMED_TYPE).alias(malformed))
     return raw.select(*cols)
 
 
