@@ -15,6 +15,7 @@ from cadenza.functions.artists import artist_list, main_artist
 from cadenza.functions.text import light_key, match_key, word_count
 from cadenza.operators import enrichment, linking
 from cadenza.operators.neighbours import nearest_rows
+from cadenza.operators.persist import materialize
 from cadenza.operators.scaling import log_scale, minmax_scale, zscore_scale
 from cadenza.operators.skew import salted_join
 
@@ -171,7 +172,8 @@ def similar_tracks(songs: DataFrame, k: int = 10) -> DataFrame:
 def measure_documents(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Normalized measures per song: z-score loudness, ln(1 + x) duration and
     word count (a duration of 0 is unknown), min-max for the rest."""
-    raw = raw_measures(songs, reviews)
+    # Stored first, because ranges and means are taken over all rows before any is scaled.
+    raw = materialize(raw_measures(songs, reviews), "raw-measures")
     minmax = {c: c for c in [*AUDIO_FEATURES, "review_score"] if c != "loudness"}
     minmax["popularity"] = "music_popularity"
     scaled = minmax_scale(raw, minmax)

@@ -67,17 +67,18 @@ def _exploded_with_keys(songs: DataFrame) -> DataFrame:
     )
 
 
-def reviewed_song_rows(songs: DataFrame, reviews: DataFrame) -> DataFrame:
+def reviewed_song_rows(songs: DataFrame, reviews: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Song rows exploded per credited artist, kept where (album, artist) is a review pair.
 
     ``_pos`` is the artist's 0-based list position and ``_artist`` the raw element;
     ``artists`` still holds the original text. Repeated song rows are not yet removed.
+    ``pairs`` saves working out the review pairs where they are known.
     """
-    pairs = distinct_review_pairs(reviews).select("album_key", "artist_key")
-    return _exploded_with_keys(songs).join(pairs, ["album_key", "artist_key"], "left_semi")
+    pairs = distinct_review_pairs(reviews) if pairs is None else pairs
+    return _exploded_with_keys(songs).join(pairs.select("album_key", "artist_key"), ["album_key", "artist_key"], "left_semi")
 
 
-def reviewed_songs(songs: DataFrame, reviews: DataFrame) -> DataFrame:
+def reviewed_songs(songs: DataFrame, reviews: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Songs whose album and one of whose artists have a review.
 
     One row per distinct song and matching artist; ``artists`` holds the raw
@@ -85,7 +86,7 @@ def reviewed_songs(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     rows; repeated song rows and repeated reviews add none.
     """
     return (
-        reviewed_song_rows(songs, reviews)
+        reviewed_song_rows(songs, reviews, pairs)
         .withColumn("artists", F.col("_artist"))
         .dropDuplicates(["id", "artists"])
         .select(*SONG_COLUMNS)
@@ -161,12 +162,3 @@ def preview_top(df: DataFrame, n: int = 5) -> DataFrame:
     top = df.orderBy(F.col("popularity").desc_nulls_last(), F.col("id").asc()).limit(n)
     w = Window.orderBy(F.col("popularity").desc_nulls_last(), F.col("id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "name", "popularity")
-
-
-def stage_row_counts(stages: dict) -> DataFrame:
-    """Audit table: one row per named stage with its row count."""
-    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -9,7 +9,7 @@ the whole derivation, and a lost executor only costs a re-read.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cadenza.session import scratch_path
 
@@ -30,6 +30,13 @@ def materialize(df: DataFrame, name: str, sort_by: list[str] | None = None,
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, name: str, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, with aggregates of the rows (such as ``rows=F.count("*")``) taken while they are written."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, *[c.alias(n) for n, c in counts.items()]), name)
+    return stored, seen.get
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is no such folder; a damaged one raises."""
     try:

@@ -195,6 +195,21 @@ def build_fact(songs: DataFrame, reviews: DataFrame, responses: DataFrame, pair_
     )
 
 
+def with_range_order(fact: DataFrame, albums: DataFrame) -> DataFrame:
+    """The fact with its album's ``review_score`` and a ``range_order`` that interleaves the bits of popularity and score.
+
+    Rows sorted by it lie together in both, so that a filter on either skips most of a file.
+    """
+    scored = fact.join(albums.select(F.col("album_key").alias("album_id"), "review_score"), "album_id", "left")
+    popularity = F.coalesce("music_popularity", F.lit(0))
+    score = F.coalesce(F.round(F.col("review_score") * 10).cast("int"), F.lit(0))
+    bits = F.lit(0)
+    for i in range(7):  # both lie between 0 and 100
+        for value, at in ((popularity, 2 * i + 1), (score, 2 * i)):
+            bits = bits.bitwiseOR(F.shiftleft(F.shiftright(value, i).bitwiseAND(F.lit(1)), at))
+    return scored.select(*FACT_COLUMNS, "review_score", bits.alias("range_order"))
+
+
 def integrity_report(tables: dict, primary_keys: dict, foreign_keys: list) -> DataFrame:
     """Null or repeated primary keys and orphan foreign keys.
 
@@ -227,6 +242,8 @@ PRIMARY_KEYS = {
     "fact": "music_id", "dim_music": "music_id", "dim_artist": "artist_key", "dim_album": "album_key",
     "dim_genre": "genre_key", "dim_date": "date_key", "dim_review": "review_id",
 }
+# Tables stored in buckets: their key and the order within a bucket.
+BUCKETED = {"fact": ("music_id", "range_order"), "dim_music": ("music_id", "music_id")}
 FOREIGN_KEYS = [
     ("fact", "music_id", "dim_music", "music_id"),
     ("fact", "artist_id", "dim_artist", "artist_key"),

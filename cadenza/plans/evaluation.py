@@ -118,16 +118,8 @@ def rank_requests(spark: SparkSession, base: str, root: str, candidates: int = 5
 
     The ranker chooses from the request's best ``candidates`` filtered results, or its k if that is more.
     """
-    model = ranking.load_ranker(spark, root)
-    cat = Catalogue(spark, base)
-    index, measures = _index_and_measures(cat)
-    parsed = materialize(assistant.parse_filters(cat.assistant_requests), "assistant-filters")
-    found = assistant.filtered_answers(index, parsed, cat.assistant_requests, measures, at_least=candidates)
-    pairs = materialize(found.join(parsed.select("request_id", "k"), "request_id").select(
-        F.col("request_id").alias("query_id"), "music_id", "k"), "request-candidates")
-    questions = cat.assistant_requests.dropDuplicates(["request_id"]).select(F.col("request_id").alias("query_id"), "question")
-    qterms = search.query_terms(questions.join(pairs, "query_id", "left_semi"), text_col="question")
-    return ranking.rerank(model, ranking.pair_features(index, qterms, pairs, measures), "k").withColumnRenamed("query_id", "request_id")
+    model, cat = ranking.load_ranker(spark, root), Catalogue(spark, base)
+    return assistant.ranked_answers(model, *_index_and_measures(cat), cat.assistant_requests, candidates)
 
 
 def ltr_train(spark: SparkSession, base: str) -> DataFrame:

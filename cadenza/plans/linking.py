@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.artists import first_artist_or_raw as first_artist_or_raw_col
@@ -10,6 +10,7 @@ from cadenza.functions.artists import main_artist as main_artist_col
 from cadenza.functions.text import fold_name as fold_name_col
 from cadenza.functions.text import light_key, lower_trim as lower_trim_col, match_key
 from cadenza.operators import enrichment, linking
+from cadenza.operators.persist import materialize_counted
 from cadenza.sources.tables import Catalogue
 
 
@@ -142,19 +143,20 @@ def unmatched_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    cat = Catalogue(spark, base)
-    dates = enrichment.enrich_release_dates(cat.songs, cat.responses, 10000)
-    reviewed = linking.reviewed_songs(cat.songs, cat.reviews)
-    stages = {
-        "songs_raw": cat.songs,
-        "songs_distinct": linking.distinct_songs(cat.songs.select("id")),
-        "review_pairs": linking.distinct_review_pairs(cat.reviews),
-        "reviewed_songs": reviewed,
-        "lookup_pairs": dates,
-        "dated_pairs": dates.where(F.col("release_date").isNotNull()),
-        "merged_songs": enrichment.combine_songs(dates, reviewed, "inner"),
-    }
-    return linking.stage_row_counts(stages)
+    """The row count of every stage of the linking jobs, taken while one run of them writes its results."""
+    cat, rows = Catalogue(spark, base), F.count(F.lit(1))
+    raw = Observation()
+    ids = cat.songs.select("id").observe(raw, rows.alias("rows")).distinct()
+    _, songs = materialize_counted(ids, "song-ids", rows=rows)
+    pairs, reviewed_pairs = materialize_counted(linking.distinct_review_pairs(cat.reviews), "review-pairs", rows=rows)
+    reviewed, linked = materialize_counted(linking.reviewed_songs(cat.songs, cat.reviews, pairs), "reviewed-songs", rows=rows)
+    dates, dated = materialize_counted(
+        enrichment.enrich_release_dates(cat.songs, cat.responses, 10000), "release-dates", rows=rows, dated=F.count("release_date"))
+    _, merged = materialize_counted(enrichment.combine_songs(dates, reviewed), "merged-songs", rows=rows)
+    counts = {
+        "songs_raw": raw.get["rows"], "songs_distinct": songs["rows"], "review_pairs": reviewed_pairs["rows"],
+        "reviewed_songs": linked["rows"], "lookup_pairs": dated["rows"], "dated_pairs": dated["dated"], "merged_songs": merged["rows"]}
+    return spark.createDataFrame(list(counts.items()), "stage string, rows long")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs plain SQL states exactly.

@@ -1,14 +1,16 @@
 """Jobs that keep their output: what they store, and what a fault leaves behind."""
 
 import datetime as dt
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators import enrichment, evaluation
+from cadenza.operators.keyed import KeyedTable
 from cadenza.plans import jobs, warehouse
 from cadenza.sources.delimited import csv_scan, csv_sink
-from cadenza.streaming.versioned import VersionedTable
 
 
 def test_sample_gives_leftover_units_to_the_largest_remainders(spark):
@@ -48,13 +50,47 @@ def test_csv_ingestion_sets_malformed_numbers_aside_and_writes_artists(spark, da
     assert spark.read.parquet(f"{tmp_path}/out/artists").count() == artists.select("artist_id").distinct().count()
 
 
+def latest(current, rows):
+    return current.join(rows, "k", "left_anti").unionByName(rows)
+
+
+def test_merges_touch_only_their_buckets_and_apply_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k", buckets=8)
+    assert table.read() is None
+    rows = lambda ids, v: spark.createDataFrame([(i, v) for i in ids], "k long, v string")
+    table.merge("a", rows(range(100), "old"), latest)
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.merge("b", rows([3, 200], "new"), latest)
+        assert {(r.k, r.v) for r in table.read().collect()} == {(i, "old") for i in range(100) if i != 3} | {(3, "new"), (200, "new")}
+    assert len(before - set(table.read().inputFiles())) in (1, 2) and len(before) == 8
+    table.merge("c", rows([], "none"), latest)
+    assert table.applied("c") and table.read().count() == 101
+
+
 def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    assert table.latest() is None
-    (tmp_path / "_log").mkdir()
-    (tmp_path / "_log" / "part-0.parquet").write_bytes(b"deliberately corrupted for the test")
+    (tmp_path / "published").mkdir()
+    (tmp_path / "published" / "part-0.parquet").write_bytes(b"deliberately corrupted for the test")
     with pytest.raises(Exception):
-        table.latest()
+        KeyedTable(spark, str(tmp_path), "k").read()
+
+
+def test_fact_joins_its_music_dimension_without_moving_rows(spark, data_dir, tmp_path):
+    warehouse.store_warehouse(warehouse.warehouse_tables(spark, f"{data_dir}/sf0.001"), str(tmp_path), buckets=4)
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")  # external, as for a session that did not write them
+    tables = warehouse.read_warehouse(spark, str(tmp_path))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = tables["fact"].join(tables["dim_music"], "music_id")
+        with redirect_stdout(StringIO()) as printed:
+            joined.explain()
+        plan = printed.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == tables["fact"].count() > 0
 
 
 def test_a_faulty_warehouse_is_not_published(spark, data_dir, tmp_path):
