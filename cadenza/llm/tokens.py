@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 
@@ -17,7 +19,10 @@ import numpy as np
 SPACE = "\t-\r \x85\xa0  -     　"
 _RUN = re.compile(f"[{SPACE}] ")
 _CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_HELD = 500_000
+# The split pattern that byte-level tokenizers share.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LATIN_END = "\u0250"
+MAX_HELD = 200_000
 _encoders: dict[str, TextEncoder] = {}
 
 
@@ -26,6 +31,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _fast_encoding(vocabulary: dict[str, int], alphabet: dict[int, int]) -> Callable[[str], list[int]] | None:
+    """A several times faster encoder of single words by the same vocabulary.
+
+    It merges by the ids of the results. None unless those follow the order of the merges, which puts the 256 bytes first.
+    """
+    import tiktoken
+
+    byte_of = {chr(c): b for b, c in alphabet.items()}
+    if sorted(vocabulary[c] for c in byte_of if c in vocabulary) != list(range(256)):
+        return None
+    ranks = {bytes([byte_of[c] for c in token]): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
+    return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, holding the ids of words seen lately.
 
@@ -48,29 +67,26 @@ class TextEncoder:
         # Tokens that take in white space or need a word's end are left to the library.
         self.plain = not any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added.values())
         self.merge = tokenizer.model.tokenize
-        # The split pattern that byte-level tokenizers share.
-        self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
+        self.split = regex.compile(PATTERN).findall
         # Their alphabet: printable bytes stand for themselves, the others follow from code point 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.alphabet = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
-        self.pieces: dict[str, bytes] = {}
+        self.fast = _fast_encoding(tokenizer.get_vocab(with_added_tokens=False), self.alphabet)
+        # Words of late, and those before them, which are dropped unless they come up again.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def piece(self, piece: str) -> bytes:
         """The ids of one match of the split pattern."""
-        ids = self.pieces.get(piece)
-        if ids is None:
-            if len(self.pieces) > MAX_HELD:
-                self.pieces.clear()
-            merged = self.merge(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.alphabet))
-            ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in merged])
-        return ids
+        merged = self.merge(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.alphabet))
+        return b"".join([t.id.to_bytes(4, "little") for t in merged])
 
     def chunk(self, chunk: str) -> bytes:
         """The ids of a stretch of text that starts at a word's white space and ends after a word."""
-        if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-            return self.piece(chunk)
+        # Beyond the Latin blocks the two libraries may know different letters.
+        if self.fast and max(chunk) < LATIN_END:
+            return array("I", self.fast(chunk)).tobytes()
         return b"".join([self.piece(p) for p in self.split(chunk)])
 
     def __call__(self, text: str | None) -> bytes:
@@ -92,9 +108,10 @@ class TextEncoder:
             ids = [words[w] for w in rest]
         except KeyError:
             if len(words) > MAX_HELD:
-                words.clear()
+                self.older, self.words = words, {}
+                words = self.words
             for word in set(rest).difference(words):
-                words[word] = self.chunk(" " + word)
+                words[word] = self.older.get(word) or self.chunk(" " + word)
             ids = [words[w] for w in rest]
         return (self.chunk(first) if first else b"") + b"".join(ids)
 
