@@ -12,14 +12,15 @@ import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+                    r"|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']++|\"[^\"<>]*\"|'[^'<>]*'|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Names of classes, ids and roles that mark page furniture.
 FURNITURE = {
@@ -36,87 +37,131 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Tags that an opening tag of the same group closes when their end tag is left out.
 SELF_CLOSING = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
 DEFAULT_WORD, DEFAULT_TAG, LIMIT = 1.0, -0.5, 6.0
+LOWEST_WORD, LOWEST_TAG, DIVIDING = 0.3, -1.0, {"div", "section", "article", "main", "body"}
 
 
-def _end(stack: list[tuple], name: str) -> None:
-    """Close the innermost open element of that name and all within it."""
-    depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-    if depth is not None:
-        del stack[depth:]
+# What says how a page is laid out, as in "with-sidebar", not what an element is.
+LAYOUT = {"with", "without", "has", "no"}
 
 
-def _end_left_out(stack: list[tuple], name: str) -> None:
-    """Close the element before an opening tag that ends it."""
-    if name in SELF_CLOSING and stack:
-        depth = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 6), -1) if stack[i][0] == name), None)
-        if depth is not None and all(t[0] in INLINE for t in stack[depth + 1:]):
-            del stack[depth:]
+@dataclass
+class Open:
+    """An open element: where it starts, the block it lies in, and whether it is within furniture or an article."""
+
+    name: str
+    start: int
+    block: str = "body"
+    furniture: bool = False
+    article: bool = False
+
+
+class OpenElements(list):
+    """The open elements of a page, outermost first. Work on them stays in proportion to the page however deep they nest."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.count: Counter[str] = Counter()
+
+    def open(self, element: Open) -> None:
+        self.append(element)
+        self.count[element.name] += 1
+
+    def close_to(self, depth: int) -> None:
+        while len(self) > depth:
+            self.count[self.pop().name] -= 1
+
+    def end(self, name: str) -> None:
+        """Close the innermost open element of that name and all within it."""
+        if self.count[name]:
+            while self[-1].name != name:
+                self.close_to(len(self) - 1)
+            self.close_to(len(self) - 1)
+
+    def end_left_out(self, name: str) -> None:
+        """Close the element before an opening tag that ends it."""
+        if name in SELF_CLOSING and self:
+            depth = next((i for i in range(len(self) - 1, max(-1, len(self) - 6), -1) if self[i].name == name), None)
+            if depth is not None and all(e.name in INLINE for e in self[depth + 1:]):
+                self.close_to(depth)
 
 
 def around_articles(page: str) -> tuple[set[int], set[int]]:
     """Where the elements start that are or hold an ``article`` or ``main``, and those with the first of each."""
     every, first, seen = set(), set(), set()
-    stack: list[tuple[str, int]] = []
+    stack = OpenElements()
     for m in _TOKEN.finditer(page):
         name = (m[3] or "").lower()
         if not name:
             continue
         if m[2]:
-            _end(stack, name)
+            stack.end(name)
             continue
-        _end_left_out(stack, name)
+        stack.end_left_out(name)
         if name in VOID or (m[4] or "").endswith("/"):
             continue
-        stack.append((name, m.start()))
-        if name in CONTENT_TAGS and not any(t in FURNITURE_TAGS for t, _ in stack):
-            own = {at for _, at in stack}
-            every |= own
-            if name not in seen:
-                seen.add(name)
-                first |= own
+        furniture = name in FURNITURE_TAGS or bool(stack) and stack[-1].furniture
+        stack.open(Open(name, m.start(), furniture=furniture))
+        if name in CONTENT_TAGS and not furniture:
+            for found in (every, first) if name not in seen else (every,):
+                for element in reversed(stack):
+                    if element.start in found:  # and so are all around it
+                        break
+                    found.add(element.start)
+            seen.add(name)
     return every, first
 
 
+def furniture_names(attributes: str) -> tuple[set[str], set[str]]:
+    """The names of ``FURNITURE`` among an element's classes, id and role: whole ones, and those that are parts of one."""
+    names = " ".join(filter(None, sum(_NAMES.findall(attributes), ()))).lower().split()
+    parts = [re.split("[-_]", name) for name in names]
+    return FURNITURE.intersection(names), FURNITURE.intersection(p for own in parts if own[0] not in LAYOUT for p in own)
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """(kind, value, inside the article) for each piece of a page.
 
     Kinds: ``tag`` with the tag's name; ``break`` between blocks; ``text`` with decoded text,
     preceded by a ``where`` piece that names its surroundings whenever these change.
     """
-    stack: list[tuple[str, bool, bool]] = []  # tag, within furniture, within an article
+    stack = OpenElements()
     where, articles = "", None
     for m in _TOKEN.finditer(page):
         piece, name = m[0], (m[3] or "").lower()
         if not name:
             if m[1] or len(piece) > 1 and piece[0] == "<":
                 continue
-            furniture, article = stack[-1][1:] if stack else (False, False)
-            block = next((t for t, _, _ in reversed(stack) if t not in INLINE), "body")
-            link = any(t == "a" for t, _, _ in stack[-4:])
-            if (now := f"{'furniture' if furniture else block}{' link' if link else ''}") != where:
+            around = stack[-1] if stack else Open("body", 0)
+            article = around.article
+            link = any(e.name == "a" for e in stack[-4:])
+            if (now := f"{'furniture' if around.furniture else around.block}{' link' if link else ''}") != where:
                 where = now
                 yield "where", where, article
             yield "text", entities.unescape(piece), article
             continue
-        article = bool(stack) and stack[-1][2]
+        article = bool(stack) and stack[-1].article
         if name not in INLINE and name != "br":
             yield "break", "", article
         if name == "br":
             yield "text", " ", article
         if m[2]:
             yield "tag", name, article
-            _end(stack, name)
+            stack.end(name)
             continue
-        _end_left_out(stack, name)
-        furniture, article = stack[-1][1:] if stack else (False, False)
+        stack.end_left_out(name)
+        around = stack[-1] if stack else Open("body", 0)
+        article, furniture = around.article, around.furniture
         marked = name in FURNITURE_TAGS and not (name == "header" and article)
-        names = FURNITURE.intersection(" ".join(filter(None, sum(_NAMES.findall(m[4] or ""), ()))).lower().split())
-        if names and not marked and not furniture and name not in {"body", "html"}:
-            # A page's article is never furniture, whatever it or an element around it is called.
+        whole, parts = furniture_names(m[4] or "")
+        if parts | whole and not marked and not furniture and name not in {"body", "html"}:
+            # A page's article is never furniture, whatever it or an element around it is called. Parts of
+            # names count only where a marked article tells it apart from what is beside or within it.
             articles = articles or around_articles(page)
-            marked = m.start() not in articles[bool(names & OTHER_ARTICLES)]
+            if whole or articles[0]:
+                marked = m.start() not in articles[bool((whole or parts) & OTHER_ARTICLES)]
         if name not in VOID and not (m[4] or "").endswith("/"):
-            stack.append((name, furniture or marked, article or name in CONTENT_TAGS and not furniture))
+            stack.open(Open(name, m.start(), around.block if name in INLINE else name, furniture or marked,
+                            article or name in CONTENT_TAGS and not furniture))
         yield "tag", name, article
 
 
@@ -124,8 +169,9 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     """Log odds of each tag and each surrounding of words inside against outside the article.
 
     The pages label themselves: their authors marked the article by an ``article`` or ``main``
-    element. The weights then also find articles that nobody marked. Tags never score above
-    zero, and words in furniture never above minus one.
+    element. The weights then also find articles that nobody marked. Tags score below zero, words above, so
+    that a list or table that no labelled article holds does not end one: only the tags that divide
+    a page fall below ``LOWEST_TAG``, and only words in links and furniture below zero.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
@@ -142,21 +188,26 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     for name in inside.keys() | outside.keys():
         odds = float(np.log((inside[name] + 0.5) / n_in) - np.log((outside[name] + 0.5) / n_out))
         if name.startswith("tag"):
-            weights[name] = min(-0.01, max(-LIMIT, odds))
+            weights[name] = min(-0.01, max(-LIMIT if name[4:] in DIVIDING else LOWEST_TAG, odds))
         elif name.startswith("word furniture"):
             weights[name] = min(-1.0, max(-LIMIT, odds))
         else:
-            weights[name] = max(-LIMIT, min(LIMIT, odds))
+            weights[name] = max(-1.0 if name.endswith(" link") else LOWEST_WORD, min(LIMIT, odds))
     return weights
 
 
 def extract(page: str, weights: dict[str, float]) -> str:
-    """The main text of a page: its blocks joined by newlines, "" without any."""
+    """The main text of a page: its blocks joined by newlines, "" without any.
+
+    On a page whose author marked the article, all words outside it score below zero.
+    """
+    pieces = list(tokens(page))
+    marked = any(article for kind, value, article in pieces if kind == "text" and not value.isspace())
     blocks: list[list[str]] = [[]]
     starts_at = total = best = 0.0
     start, span = 0, (0, 0)
     weight, furniture = weights.get("word body", DEFAULT_WORD), False
-    for kind, value, _ in tokens(page):
+    for kind, value, article in pieces:
         if kind == "where":
             weight, furniture = weights.get(f"word {value}", DEFAULT_WORD), value.startswith("furniture")
             if furniture:
@@ -167,11 +218,15 @@ def extract(page: str, weights: dict[str, float]) -> str:
                 blocks.append([])
             continue
         if kind == "text":
-            score = weight * len(value.split())
+            # Nothing within a marked article ends the stretch.
+            if article:
+                score = 0 if furniture else max(weight, DEFAULT_WORD) * len(value.split())
+            else:
+                score = (min(weight, -1.0) if marked else weight) * len(value.split())
             if not furniture:
                 blocks[-1].append(value)
         else:
-            score = weights.get(f"tag {value}", DEFAULT_TAG)
+            score = 0 if article else weights.get(f"tag {value}", DEFAULT_TAG)
         if total <= 0:
             total, start = 0.0, len(blocks) - 1
         total += score
@@ -188,10 +243,12 @@ def extract_main_text(pages: DataFrame, training_pages: int = 1_000, html_col: s
     chosen by a hash of the page; without any, fixed weights apply. Other columns stay, columns called ``text`` or
     ``n_chars`` are replaced. Pages are read whole and alone: repeated rows give equal results.
     """
-    sample = (pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]") & (F.length(html_col) < 50_000))
-              .select(F.xxhash64(html_col).alias("key"), F.col(html_col).alias("page"))
-              .orderBy("key").limit(training_pages).select("page"))
-    weights = learn_weights([row.page for row in sample.toLocalIterator()])
+    usable = (pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]") & (F.length(html_col) < 50_000))
+              .select(F.xxhash64(html_col).alias("key"), F.col(html_col).alias("page")))
+    # Only hashes are sorted; the pages below the last of them are then read where they lie.
+    last = usable.select("key").distinct().orderBy("key").limit(training_pages).agg(F.max("key")).first()[0]
+    sample = usable.where(F.col("key") <= last).dropDuplicates(["key"]) if last is not None else usable.limit(0)
+    weights = learn_weights([row.page for row in sample.select("page").toLocalIterator()])
 
     @F.pandas_udf("string")
     def main_text(column: pd.Series) -> pd.Series:
