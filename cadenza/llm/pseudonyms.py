@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 
 import pandas as pd
@@ -110,13 +111,18 @@ def _ip(found: str, permute: Permutation) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def _month_first(first: int, second: int, mark: str) -> bool:
+    """Whether a date whose year comes last starts with the month."""
+    return second > 12 or mark == "/" and first <= 12
+
+
 def _date(found: str, permute: Permutation) -> str | None:
     a, mark, b, second_mark, c = re.split(r"([-/.])", found)
     if mark != second_mark:
         return None
     year_first = len(a) == 4
     year, month, day = (a, b, c) if year_first else (c, b, a)
-    month_first = not year_first and int(month) > 12 or mark == "/" and not year_first and int(day) <= 12
+    month_first = not year_first and _month_first(int(a), int(b), mark)
     if month_first:
         month, day = day, month
     try:
@@ -125,11 +131,15 @@ def _date(found: str, permute: Permutation) -> str | None:
         return None
     if not FIRST_DAY <= at <= LAST_DAY:
         return None
-    new = datetime.date.fromordinal(FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    year, month, day = f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"
-    if month_first:
-        month, day = day, month
-    return mark.join((year, month, day) if year_first else (day, month, year))
+    while True:
+        at = FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
+        new = datetime.date.fromordinal(at)
+        if year_first:
+            return mark.join((f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"))
+        first, second = (new.month, new.day) if month_first else (new.day, new.month)
+        # Only a date that is read in the same order keeps apart from those written in the other.
+        if _month_first(first, second, mark) == month_first:
+            return mark.join((f"{first:02d}", f"{second:02d}", f"{new.year:04d}"))
 
 
 def _email(found: str, permute: Permutation) -> str:
@@ -211,6 +221,17 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return both.withColumns({text_col: F.col("__replaced.text"), "n_replaced": F.col("__replaced.n")}).drop("__replaced")
 
 
-def documents_without_private_data(spark: SparkSession, base: str, key: str = "rotate-this-key") -> DataFrame:
-    """Pseudonyms in every document of a corpus folder."""
-    return pseudonymize(spark.read.parquet(f"{base}/documents.parquet"), key)
+KEY_SETTING = "spark.cadenza.pseudonymKey"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key that the session's ``spark.cadenza.pseudonymKey`` names.
+
+    Without one, a new key is drawn that nobody keeps: pseudonyms then agree within a run, and cannot be undone.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def documents_without_private_data(spark: SparkSession, base: str) -> DataFrame:
+    """Pseudonyms in every document of a corpus folder, by the session's key."""
+    return pseudonymize(spark.read.parquet(f"{base}/documents.parquet"), session_key(spark))
