@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.importance import importance_sample
 from cadenza.llm.mixing import mixture_by_document
 from cadenza.llm.packing import pack_documents
-from cadenza.llm.pseudonyms import pseudonymize
+from cadenza.llm.pseudonyms import pseudonymize, session_key
 from cadenza.llm.shingle_join import near_duplicates
 from cadenza.operators.persist import materialize
 
@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents with pseudonyms for personal data and secrets."""
-    return pseudonymize(docs, key="rotate-this-key").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return pseudonymize(docs, session_key(spark)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
