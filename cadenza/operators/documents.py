@@ -18,6 +18,7 @@ from cadenza.operators.neighbours import nearest_rows
 from cadenza.operators.persist import materialize
 from cadenza.operators.scaling import log_scale, minmax_scale, zscore_scale
 from cadenza.operators.skew import salted_join
+from cadenza.operators.sound_groups import group_rows
 
 PAIR = ["album_key", "artist_key"]
 
@@ -169,6 +170,16 @@ def similar_tracks(songs: DataFrame, k: int = 10) -> DataFrame:
     return nearest_rows(whole, "music_id", AUDIO_FEATURES, k).withColumnRenamed("neighbour", "similar_id")
 
 
+def group_tracks_by_sound(songs: DataFrame, groups: int = 12) -> DataFrame:
+    """(music_id, group_id, distance): the tracks with a whole audio profile, divided into ``groups`` of similar sound.
+
+    Every feature counts alike, in standard deviations.
+    """
+    whole = linking.distinct_songs(songs.select("id", *AUDIO_FEATURES)).dropna(subset=AUDIO_FEATURES)
+    scaled = zscore_scale(whole.withColumnRenamed("id", "music_id"), {c: c for c in AUDIO_FEATURES})
+    return group_rows(scaled, "music_id", AUDIO_FEATURES, groups)
+
+
 def measure_documents(songs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Normalized measures per song: z-score loudness, ln(1 + x) duration and
     word count (a duration of 0 is unknown), min-max for the rest."""

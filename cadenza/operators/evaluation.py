@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cadenza.functions.text import fold_name
 from cadenza.operators import search
 from cadenza.operators.index import SearchIndex
+from cadenza.operators.persist import materialize
+from cadenza.operators.skew import salted_join
 
 
 def qrels_with_reasons(qrels: DataFrame, songs: DataFrame, queries: DataFrame) -> DataFrame:
@@ -93,6 +95,54 @@ def compare_models(metrics: DataFrame) -> DataFrame:
     )
 
 
+RUN = ["model", "query_id"]
+
+
+def places(scores: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(model, query_id, music_id, rank) of the ``wanted`` songs in the whole ordering of their query's ``scores``.
+
+    A rank is one more than the number of songs ahead. Every task counts how many of its songs fall between
+    two wanted ones, so the songs that match a common word are never sorted in one place.
+    """
+    place = F.struct((-F.round("score", 6)).alias("score"), "music_id")
+    marks = scores.join(wanted, [*RUN, "music_id"], "left_semi").groupBy(*RUN).agg(F.array_sort(F.collect_list(place)).alias("marks"))
+    ahead = salted_join(scores.select(*RUN, "music_id", place.alias("place")), marks, RUN, spread_by="music_id").select(
+        *RUN, F.size(F.filter("marks", lambda m: m < F.col("place"))).alias("at"))
+    # As many rows per query as it has wanted songs, and one more.
+    counted = ahead.groupBy(*RUN, "at").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "rank", F.sum("n").over(Window.partitionBy(*RUN).orderBy("at")).cast("int"))
+    return marks.select(*RUN, F.posexplode("marks").alias("at", "mark")).join(counted, [*RUN, "at"]).select(*RUN, "mark.music_id", "rank")
+
+
+def explain_runs(index: SearchIndex, qterms: DataFrame, grades: DataFrame, k: int = 5) -> DataFrame:
+    """What lies behind the metrics at ``k``: every result and every relevant song of each model and judged query.
+
+    ``rank`` is the song's place among all its query's matches, ``missing_terms`` are the query's terms that it lacks, and
+    ``outcome`` is 'found', 'irrelevant', 'unjudged' or 'missed'.
+    """
+    judged = materialize(qterms.join(grades.select("query_id").distinct(), "query_id", "left_semi"), "judged-terms")
+    runs = {"tfidf": search.tfidf_scores(index, judged).where("score > 0"), "bm25": search.bm25_scores(index, judged)}
+    tfidf, bm25 = [run.select(F.lit(m).alias("model"), "query_id", "music_id", "score") for m, run in runs.items()]
+    scores = materialize(tfidf.unionByName(bm25), "judged-scores")
+    top = search.top_k(scores, k, RUN).select(*RUN, "music_id", F.lit(True).alias("shown"))
+    relevant = grades.where("rel >= 1").select(F.explode(F.array(*map(F.lit, runs))).alias("model"), "query_id", "music_id")
+    rows = materialize(top.join(relevant, [*RUN, "music_id"], "full"), "explained-songs")
+    pairs = rows.select("query_id", "music_id").distinct()
+    held = search.query_hits(index, judged).join(pairs, ["query_id", "music_id"], "left_semi").groupBy("query_id", "music_id").agg(
+        F.collect_set("term").alias("held"))
+    terms = judged.groupBy("query_id").agg(F.collect_set("term").alias("terms"))
+    none = F.array().cast("array<string>")
+    missing = F.array_sort(F.array_except(F.coalesce("terms", none), F.coalesce("held", none)))
+    graded = grades.select("query_id", "music_id", F.col("rel").alias("grade"))
+    outcome = (F.when(F.col("shown").isNull(), "missed").when(F.col("grade").isNull(), "unjudged")
+               .when(F.col("grade") >= 1, "found").otherwise("irrelevant"))
+    return (
+        rows.join(places(scores, rows), [*RUN, "music_id"], "left").join(graded, ["query_id", "music_id"], "left")
+        .join(held, ["query_id", "music_id"], "left").join(terms, "query_id", "left")
+        .select(*RUN, "music_id", "grade", "rank", missing.alias("missing_terms"), outcome.alias("outcome"))
+    )
+
+
 def tune_bm25(index: SearchIndex, qterms: DataFrame, grades: DataFrame, k1s: list[float], bs: list[float],
               heldout: Column, k: int = 5) -> DataFrame:
     """One row per (k1, b): mean nDCG at ``k`` over tuning and ``heldout`` queries, and whether the pair is ``chosen``.

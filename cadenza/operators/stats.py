@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.analysis import DEFAULT_ANALYZER, Analyzer
 from cadenza.functions.artists import artist_list
 from cadenza.functions.text import fold_name
 from cadenza.operators import linking
 from cadenza.operators.common import with_totals
-from cadenza.operators.warehouse import parse_release_date
+from cadenza.operators.warehouse import dim_genre, parse_release_date
 
 
 def genre_year_profile(songs: DataFrame) -> DataFrame:
@@ -174,3 +175,53 @@ def review_score_by_label(reviews: DataFrame) -> DataFrame:
         F.avg("score").alias("avg_score"),
         F.avg(F.col("best_new_music").cast("double")).alias("best_new_music_share"),
     )
+
+
+def genre_keywords(songs: DataFrame, analyzer: Analyzer = DEFAULT_ANALYZER, k: int = 20) -> DataFrame:
+    """(genre, rank, term, n_songs, score): the ``k`` lyric terms that most set each folded genre apart from all others.
+
+    The score is the log-likelihood ratio of songs in and out of the genre, with and without the term. Only
+    terms that are more frequent within the genre count. Ties go to the smallest term.
+    """
+    sung = linking.distinct_songs(songs.select("id", "genre", "lyrics")).select(fold_name("genre").alias("genre"), "lyrics").where("genre <> ''")
+    terms = sung.select("genre", F.explode(F.array_distinct(analyzer.terms("lyrics"))).alias("term"))
+    holding = terms.groupBy("genre", "term").agg(F.count(F.lit(1)).alias("n_songs"))
+    # A term has at most one row per genre, and a genre one row.
+    cells = holding.withColumn("n_term", F.sum("n_songs").over(Window.partitionBy("term")))
+    genres = dim_genre(songs).select("genre", F.col("song_count").alias("n_genre"))
+    cells = with_totals(cells.join(genres, "genre"), genres.agg(F.sum("n_genre").alias("n_all")))
+    a, row, col, n = (F.col(c).cast("double") for c in ("n_songs", "n_genre", "n_term", "n_all"))
+
+    def part(cell, e_row, e_col):
+        return F.when(cell > 0, cell * F.log(cell * n / (e_row * e_col))).otherwise(0.0)
+
+    score = 2 * (part(a, row, col) + part(row - a, row, n - col) + part(col - a, n - row, col)
+                 + part(n - row - col + a, n - row, n - col))
+    typical = cells.where(a * (n - row) > (col - a) * row).withColumn("score", score)
+    order = Window.partitionBy("genre").orderBy(F.round("score", 6).desc(), "term")
+    ranked = typical.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("genre", "rank", "term", "n_songs", "score")
+
+
+def release_period_report(tracks: DataFrame) -> DataFrame:
+    """Songs, artists, mean popularity and mean review score of denormalized tracks per release period and genre.
+
+    Periods are 'all', years ('2011'), quarters ('2011-Q2') and months ('2011-04'), as far as a track's date is
+    known. Each has one row per genre, '' for none, and one over ``all_genres``.
+    """
+    # Tracks that agree in all that is grouped by are summed first, so only those sums are copied to every period.
+    summed = tracks.groupBy("release_date", F.coalesce("genre", F.lit("")).alias("genre"), "artist").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("music_popularity").alias("popularity"), F.count("music_popularity").alias("n_popularity"),
+        F.sum("review_score").alias("score"), F.count("review_score").alias("n_score"))
+    date = parse_release_date("release_date")
+    year = F.lpad(date["year"].cast("string"), 4, "0")
+    periods = F.array_compact(F.array(
+        F.lit("all"), year, F.concat(year, F.lit("-Q"), date["quarter"].cast("string")),
+        F.concat(year, F.lit("-"), F.lpad(date["month"].cast("string"), 2, "0"))))
+    placed = summed.withColumn("period", F.explode(periods))
+    return placed.groupingSets([["period", "genre"], ["period"]], "period", "genre").agg(
+        (F.grouping("genre") == 1).alias("all_genres"), F.sum("n").alias("n_songs"), F.countDistinct("artist").alias("n_artists"),
+        F.try_divide(F.sum("popularity"), F.sum("n_popularity")).alias("avg_popularity"),
+        F.try_divide(F.sum("score"), F.sum("n_score")).alias("avg_review_score"),
+    ).select("period", "all_genres", F.coalesce("genre", F.lit("")).alias("genre"), "n_songs", "n_artists", "avg_popularity", "avg_review_score")

@@ -244,6 +244,12 @@ PRIMARY_KEYS = {
 }
 # Tables stored in buckets: their key and the order within a bucket.
 BUCKETED = {"fact": ("music_id", "range_order"), "dim_music": ("music_id", "music_id")}
+# The exports that each table is derived from.
+SOURCES = {
+    "fact": ("songs", "reviews", "responses"), "dim_music": ("songs",), "dim_artist": ("songs", "artists"),
+    "dim_album": ("songs", "reviews"), "dim_genre": ("songs",), "dim_date": ("songs", "responses"),
+    "dim_review": ("songs", "reviews"),
+}
 FOREIGN_KEYS = [
     ("fact", "music_id", "dim_music", "music_id"),
     ("fact", "artist_id", "dim_artist", "artist_key"),

@@ -28,6 +28,18 @@ def artist_genre_profile(spark: SparkSession, base: str) -> DataFrame:
     return stats.artist_genre_profile(cat.songs, ingest.ingest_artists(cat.artists))
 
 
+def genre_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty lyric terms most typical of each genre."""
+    return stats.genre_keywords(Catalogue(spark, base).songs)
+
+
+def release_period_report(spark: SparkSession, base: str) -> DataFrame:
+    """The warehouse's tracks summed up by release year, quarter, month and genre."""
+    from cadenza.plans.warehouse import denormalized_tracks
+
+    return stats.release_period_report(denormalized_tracks(spark, base))
+
+
 def duplicate_songs_report(spark: SparkSession, base: str) -> DataFrame:
     return stats.duplicate_songs(Catalogue(spark, base).songs)
 

@@ -93,6 +93,12 @@ def ltr_features(spark: SparkSession, base: str) -> DataFrame:
     return ranking.ltr_features(setup.index, setup.qterms, setup.grades, setup.measures)
 
 
+def explain_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """The results and relevant songs behind each model's metrics, with their ranks and missing words."""
+    setup = SearchSetup(spark, base)
+    return evaluation.explain_runs(setup.index, setup.qterms, setup.grades)
+
+
 def tune_bm25(spark: SparkSession, base: str) -> DataFrame:
     """BM25's parameters on a grid, judged on the queries that also train the ranker and on the others."""
     setup = SearchSetup(spark, base)
@@ -169,6 +175,13 @@ def assistant_filtered_search(spark: SparkSession, base: str) -> DataFrame:
     return _assistant_answers(spark, base)[1]
 
 
+def relax_assistant_filters(spark: SparkSession, base: str) -> DataFrame:
+    """The condition to drop of each assistant request whose filters leave too few results."""
+    cat = Catalogue(spark, base)
+    index, measures = _index_and_measures(cat)
+    return assistant.relax_filters(index, assistant.parse_filters(cat.assistant_requests), cat.assistant_requests, measures)
+
+
 def assistant_context(spark: SparkSession, base: str) -> DataFrame:
     cat, answers, measures = _assistant_answers(spark, base)
     docs = documents.text_documents(cat.songs, cat.reviews, cat.responses)

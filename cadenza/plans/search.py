@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.analysis import DEFAULT_ANALYZER
-from cadenza.operators import documents, index, index_store, search
+from cadenza.operators import documents, index, index_store, phrases, search
 from cadenza.sources.tables import Catalogue
 
 
@@ -34,6 +34,11 @@ def similar_tracks(spark: SparkSession, base: str) -> DataFrame:
     return documents.similar_tracks(Catalogue(spark, base).songs)
 
 
+def group_tracks_by_sound(spark: SparkSession, base: str) -> DataFrame:
+    """Twelve groups of tracks of similar sound."""
+    return documents.group_tracks_by_sound(Catalogue(spark, base).songs)
+
+
 def linked_documents(spark: SparkSession, base: str) -> DataFrame:
     return documents.linked_documents(text_documents(spark, base), measure_documents(spark, base))
 
@@ -68,6 +73,18 @@ def boolean_or_search(spark: SparkSession, base: str) -> DataFrame:
     return search.boolean_or(_index(spark, base), _query_terms(spark, base))
 
 
+def phrase_search(spark: SparkSession, base: str) -> DataFrame:
+    """The songs and fields that hold each query as a phrase."""
+    cat = Catalogue(spark, base)
+    return phrases.phrase_search(documents.text_fields(cat.songs, cat.reviews), cat.queries)
+
+
+def suggest_spelling(spark: SparkSession, base: str, words: DataFrame) -> DataFrame:
+    """The closest word of the catalogue for each (query_id, word) that no document holds."""
+    cat = Catalogue(spark, base)
+    return phrases.suggest_spelling(words, phrases.known_words(documents.text_fields(cat.songs, cat.reviews)))
+
+
 def bm25_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return search.bm25_search(_index(spark, base), _query_terms(spark, base), k)
 
