@@ -123,3 +123,13 @@ def test_every_term(spark, made_up):
     asked = texts | {20: ["w1", "absent"]}
     got = {(r.query_id, r.music_id) for r in search.boolean_and(built, _terms(spark, asked)).collect()}
     assert got == {(q, d) for q, t in asked.items() for d, tf in postings.items() if set(t) <= tf.keys()}
+
+
+def test_postings_in_many_tasks(spark, monkeypatch):
+    songs = spark.createDataFrame([(i % 30, f"Song {i % 30}", "['A', 'B']", "Red", "rock", "love love night") for i in range(60)],
+                                  "id long, name string, artists string, album_name string, genre string, lyrics string")
+    reviews = spark.createDataFrame([(1, "Red", "A", "a night", "of love")], "review_id long, album string, artist string, summary string, text string")
+    want = sorted(map(tuple, index.build_postings(songs, reviews).collect()))
+    monkeypatch.setattr(index, "SONGS_PER_TASK", 3)
+    many = index.build_postings(songs, reviews)
+    assert sorted(map(tuple, many.collect())) == want and many.rdd.getNumPartitions() == 20
