@@ -133,3 +133,13 @@ def test_postings_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(index, "SONGS_PER_TASK", 3)
     many = index.build_postings(songs, reviews)
     assert sorted(map(tuple, many.collect())) == want and many.rdd.getNumPartitions() == 20
+
+
+def test_postings_from_review_terms_at_hand(spark):
+    songs = spark.createDataFrame([(1, "Blue", "['Ann']", "Sea", "pop", "waves roll"), (2, "Red", "['Bo']", "Sun", None, None)],
+                                  "id long, name string, artists string, album_name string, genre string, lyrics string")
+    reviews = spark.createDataFrame([(7, "Sea", "Ann", "calm", "calm waves")], "review_id long, album string, artist string, summary string, text string")
+    terms = index.pair_review_terms(reviews)
+    got = index.build_postings(songs, reviews, review_terms=terms).collect()
+    assert {tuple(r) for r in got} == {tuple(r) for r in index.build_postings(songs, reviews).collect()}
+    assert {r.term: r.tf for r in got if r.music_id == 1}["calm"] == 4
