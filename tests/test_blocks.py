@@ -143,3 +143,10 @@ def test_postings_from_review_terms_at_hand(spark):
     got = index.build_postings(songs, reviews, review_terms=terms).collect()
     assert {tuple(r) for r in got} == {tuple(r) for r in index.build_postings(songs, reviews).collect()}
     assert {r.term: r.tf for r in got if r.music_id == 1}["calm"] == 4
+
+
+def test_terms_stay_with_their_album_until_they_are_added_up(spark):
+    reviews = spark.createDataFrame([(7, "Sea", "Ann", "calm", "calm waves"), (7, "Sea", "Ann", "calm", "calm waves"), (8, "SEA", "ann", None, "wave")],
+                                    "review_id long, album string, artist string, summary string, text string")
+    rows = index.pair_review_terms(reviews).collect()
+    assert [(r.album_key, r.artist_key, {t.term: t.w for t in r.terms}) for r in rows] == [("sea", "ann", {"calm": 2, "wave": 2})]
