@@ -1,7 +1,10 @@
 """Searches in blocks of documents and queries, on a small made-up index, against brute force."""
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +153,14 @@ def test_terms_stay_with_their_album_until_they_are_added_up(spark):
                                     "review_id long, album string, artist string, summary string, text string")
     rows = index.pair_review_terms(reviews).collect()
     assert [(r.album_key, r.artist_key, {t.term: t.w for t in r.terms}) for r in rows] == [("sea", "ann", {"calm": 2, "wave": 2})]
+
+
+def test_obstacles_are_counted_without_scoring(monkeypatch):
+    facts = {1: 0.9, 2: 0.1, 3: None, 4: 0.9}
+    rows = [(d, -1, v) for d, v in facts.items()] + [(1, 0, 1.0), (2, 0, 1.0), (3, 1, 2.0)]
+    block = blocks.Block(pd.DataFrame(rows, columns=["music_id", "number", "value"]), ["energy"])
+    monkeypatch.delattr(blocks.Block, "matches")
+    query = SimpleNamespace(query=5, terms=np.array([0, 1, 9]), weights=np.ones(3), measures=["energy"], ops=["gt"], limits=[0.5])
+    absent = SimpleNamespace(query=6, terms=np.array([9]), weights=np.ones(1), measures=[], ops=[], limits=[])
+    got = [(q, dict(zip(at.tolist(), n.tolist()))) for q, at, n in blocks.count_obstacles(block, [query, absent])]
+    assert got == [(5, {-1: 1, 0: 2})]
