@@ -164,3 +164,13 @@ def test_obstacles_are_counted_without_scoring(monkeypatch):
     absent = SimpleNamespace(query=6, terms=np.array([9]), weights=np.ones(1), measures=[], ops=[], limits=[])
     got = [(q, dict(zip(at.tolist(), n.tolist()))) for q, at, n in blocks.count_obstacles(block, [query, absent])]
     assert got == [(5, {-1: 1, 0: 2})]
+
+
+def test_many_searches_share_the_statistics(spark, made_up):
+    _, built, texts = made_up
+    stored = built.for_many_searches()
+    for mine, before in ((stored.term_stats, built.term_stats), (stored.doc_lengths, built.doc_lengths)):
+        assert mine.inputFiles() and "Aggregate" not in mine._jdf.queryExecution().toString()
+        assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, before.collect()))
+    want = search.bm25_search(built, _terms(spark, texts)).collect()
+    assert sorted(map(tuple, search.bm25_search(stored, _terms(spark, texts)).collect())) == sorted(map(tuple, want))
