@@ -174,3 +174,17 @@ def test_many_searches_share_the_statistics(spark, made_up):
         assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, before.collect()))
     want = search.bm25_search(built, _terms(spark, texts)).collect()
     assert sorted(map(tuple, search.bm25_search(stored, _terms(spark, texts)).collect())) == sorted(map(tuple, want))
+
+
+def test_a_song_text_is_counted_once_and_postings_stay_in_their_task(spark):
+    songs = spark.createDataFrame([(1, "Blue", "['Ann', 'Bo']", "Sea", "pop", "waves roll"), (2, "Red", "['Bo']", "Sun", None, None)],
+                                  "id long, name string, artists string, album_name string, genre string, lyrics string")
+    reviews = spark.createDataFrame([(7, "Sea", "Ann", "calm", "calm waves"), (8, "Sea", "Bo", "calm", None)],
+                                    "review_id long, album string, artist string, summary string, text string")
+    terms = spark.createDataFrame(index.pair_review_terms(reviews).collect(), "album_key string, artist_key string, terms array<struct<term:string,w:long>>")
+    postings = index.build_postings(songs, reviews, review_terms=terms)
+    assert {(r.term, r.tf) for r in postings.collect() if r.music_id == 1} == {
+        ("blue", 5), ("ann", 4), ("bo", 4), ("pop", 2), ("wave", 5), ("roll", 3), ("calm", 6)}
+    plan = postings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("term_counts(") == 1
+    assert not plan.split("term_counts(")[0].count("Repartition")
